@@ -324,3 +324,92 @@ def preview_table(spark, root, table="process", limit=10):
 
 __all__ = [name for name in dir() if not name.startswith("_")
            and name not in {"DataFrame", "SparkSession", "F", "annotations"}]
+
+
+# Streaming ------------------------------------------------------------------
+#
+# Each job drains the stream present under ``root`` with an availableNow
+# trigger into checkpointed outputs below the session's checkpoint folder,
+# then returns the output as a batch DataFrame.  Running the same pipelines
+# with the default 2-second trigger serves live data.
+
+def _stream_paths(spark, name):
+    from framewise.session import scratch_path
+
+    base = scratch_path(spark, name)
+    return f"{base}/out", f"{base}/checkpoint", base
+
+
+def _drain(query):
+    from framewise.streaming.sinks import run_available
+
+    run_available(query)
+
+
+def read_snapshots(spark, root, package=None):
+    from framewise.streaming import pipelines as P
+
+    out, ckpt, base = _stream_paths(spark, "snapshots")
+    dumps = P.dump_table_stream(spark, root)
+    once = {"availableNow": True}
+    _drain(P.start_append(P.snapshots(dumps, package), out, ckpt, once))
+    _drain(P.start_append(P.rejected(dumps), f"{base}/rejected", f"{base}/rejected_ckpt", once))
+    return spark.read.parquet(out)
+
+
+def parse_frame_stats(spark, root, package=None):
+    from framewise.streaming import pipelines as P
+
+    out, ckpt, _ = _stream_paths(spark, "frame-stats")
+    dumps = P.dump_table_stream(spark, root)
+    _drain(P.start_append(P.frame_stats(dumps, package), out, ckpt, {"availableNow": True}))
+    return spark.read.parquet(out)
+
+
+def live_jank_monitor(spark, root, package=None):
+    from framewise.streaming import pipelines as P
+
+    out, ckpt, _ = _stream_paths(spark, "monitor")
+    dumps = P.dump_table_stream(spark, root)
+    _drain(P.start_append(P.monitor(dumps, package), out, ckpt, {"availableNow": True}))
+    return spark.read.parquet(out)
+
+
+def running_frame_stats(spark, root, package=None, since_ns=None):
+    from framewise.streaming import pipelines as P
+    from framewise.streaming.sinks import read_upserts
+
+    out, ckpt, _ = _stream_paths(spark, "running-frame-stats")
+    t = traces(spark, root)
+    processes = dedupe(J.process_by_track(t).select("trace_id", "track_id", "process"),
+                       "trace_id", "track_id")
+    frames = P.frame_stream(spark, root)
+    stats = P.running_frame_stats(frames, processes, package, since_ns)
+    _drain(P.start_upserts(stats, out, ckpt, {"availableNow": True}))
+    return read_upserts(spark, out, ["trace_id", "process"])
+
+
+def snapshot_deltas(spark, root):
+    from framewise.streaming import pipelines as P
+    from framewise.streaming.sinks import read_upserts
+
+    out, ckpt, _ = _stream_paths(spark, "snapshot-deltas")
+    dumps = P.dump_table_stream(spark, root)
+    deltas = P.snapshot_deltas(P.frame_stats(dumps))
+    _drain(P.start_upserts(deltas, out, ckpt, {"availableNow": True}))
+    return read_upserts(spark, out, ["device_id", "package", "captured_at", "received_at"])
+
+
+def latest_frame_stats(spark, root):
+    from framewise.streaming import pipelines as P
+    from framewise.streaming.sinks import read_upserts
+
+    out, ckpt, _ = _stream_paths(spark, "latest-frame-stats")
+    dumps = P.dump_table_stream(spark, root)
+    _drain(P.start_upserts(P.latest_stats(P.frame_stats(dumps)), out, ckpt,
+                           {"availableNow": True}))
+    return read_upserts(spark, out, ["device_id", "package"])
+
+
+__all__ = [name for name in dir() if not name.startswith("_")
+           and name not in {"DataFrame", "SparkSession", "F", "annotations"}]
