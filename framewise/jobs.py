@@ -411,5 +411,29 @@ def latest_frame_stats(spark, root):
     return read_upserts(spark, out, ["device_id", "package"])
 
 
+
+# Reports and the fleet store ------------------------------------------------
+
+def analysis_report(spark, root, package=None, out=None):
+    from framewise.plans.reports import analysis_report as build
+    from framewise.session import scratch_path
+
+    return build(traces(spark, root), out or scratch_path(spark, "analysis-report"), package)
+
+
+def diagnosis_report(spark, root, package=None, out=None):
+    from framewise.plans.reports import diagnosis_report as build
+    from framewise.session import scratch_path
+
+    return build(traces(spark, root), out or scratch_path(spark, "diagnosis-report"), package)
+
+
+def store_traces(spark, root, store=None):
+    from framewise.session import scratch_path
+    from framewise.sources.store import store_traces as store_of
+
+    return store_of(traces(spark, root), store or scratch_path(spark, "trace-store"))
+
+
 __all__ = [name for name in dir() if not name.startswith("_")
            and name not in {"DataFrame", "SparkSession", "F", "annotations"}]
