@@ -110,36 +110,42 @@ def slice_parents(t: TraceSet, bucket_ns: int = DEFAULT_BUCKET_NS) -> DataFrame:
     The parent of a slice at depth d > 0 is, on the same track at depth
     d - 1, the latest-starting slice that starts at or before it and still
     runs at its start (an open slice runs to the end), ties to the lowest id.
+
+    Every slice row is left-joined to the closed candidates of its bucket
+    and inner-joined to the open ones; one aggregation per slice then picks
+    the parent.  Exact repeated rows need no separate pass: copies of a slice
+    fall into the same group and copies of a parent give the same id.
     """
     rows = _slice_rows(t)
-    s = dedupe(rows, "trace_id", "id").select("trace_id", "id", "track_id", "depth", "ts")
-    kids = (s.filter(F.col("depth") > 0)
-            .select("trace_id", "track_id", (F.col("depth") - 1).alias("p_depth"),
-                    F.col("id").alias("child_id"), F.col("ts").alias("child_ts")))
+    kids = rows.select("trace_id", F.col("track_id").alias("k_track"),
+                       F.col("id").alias("k_id"), F.col("depth").alias("k_depth"),
+                       F.col("ts").alias("k_ts"),
+                       _bucket_of("ts", bucket_ns).alias("k_b"))
     closed = (rows.filter(F.col("dur") > 0)
-              .select("trace_id", "track_id", F.col("depth").alias("p_depth"),
-                      F.col("id").alias("p_id"), F.col("ts").alias("p_ts"),
-                      F.col("dur").alias("p_dur")))
+              .select(F.col("trace_id").alias("p_trace"), F.col("track_id").alias("p_track"),
+                      F.col("depth").alias("p_depth"), F.col("id").alias("p_id"),
+                      F.col("ts").alias("p_ts"), F.col("dur").alias("p_dur")))
     closed = _explode_span(closed, "p_ts", F.col("p_ts") + F.col("p_dur") - 1, bucket_ns)
-    in_closed = (kids.withColumn("_b", _bucket_of("child_ts", bucket_ns))
-                 .join(closed, ["trace_id", "track_id", "p_depth", "_b"], "inner")
-                 .filter((F.col("p_ts") <= F.col("child_ts"))
-                         & (F.col("child_ts") < F.col("p_ts") + F.col("p_dur")))
-                 .select("trace_id", "child_id", "p_id", "p_ts"))
+    inside = ((F.col("trace_id") == F.col("p_trace")) & (F.col("k_track") == F.col("p_track"))
+              & (F.col("k_depth") - 1 == F.col("p_depth")) & (F.col("k_b") == F.col("_b"))
+              & (F.col("p_ts") <= F.col("k_ts"))
+              & (F.col("k_ts") < F.col("p_ts") + F.col("p_dur")))
+    in_closed = kids.join(closed, inside, "left").select(
+        "trace_id", "k_id", "k_depth", "p_id", "p_ts")
     # Open slices (still running when the capture stopped) are the last of
     # their track and depth, so only a handful exist per track.
     open_ = (rows.filter(F.col("dur") == -1)
-             .select("trace_id", "track_id", F.col("depth").alias("p_depth"),
-                     F.col("id").alias("p_id"), F.col("ts").alias("p_ts")))
-    in_open = (kids.join(open_, ["trace_id", "track_id", "p_depth"], "inner")
-               .filter(F.col("p_ts") <= F.col("child_ts"))
-               .select("trace_id", "child_id", "p_id", "p_ts"))
-    best = (in_closed.unionByName(in_open)
-            .groupBy("trace_id", "child_id")
-            .agg(F.max_by("p_id", F.struct(F.col("p_ts"), -F.col("p_id"))).alias("parent_id"))
-            .withColumnRenamed("child_id", "id"))
-    return s.join(best, ["trace_id", "id"], "left").select(
-        "trace_id", "id", "depth", "parent_id")
+             .select("trace_id", F.col("track_id").alias("k_track"),
+                     (F.col("depth") + 1).alias("k_depth"), F.col("id").alias("p_id"),
+                     F.col("ts").alias("p_ts")))
+    in_open = (kids.join(open_, ["trace_id", "k_track", "k_depth"], "inner")
+               .filter(F.col("p_ts") <= F.col("k_ts"))
+               .select("trace_id", "k_id", "k_depth", "p_id", "p_ts"))
+    order = F.when(F.col("p_id").isNotNull(), F.struct(F.col("p_ts"), -F.col("p_id")))
+    return (in_closed.unionByName(in_open)
+            .groupBy("trace_id", F.col("k_id").alias("id"))
+            .agg(F.first("k_depth").alias("depth"),
+                 F.max_by("p_id", order).alias("parent_id")))
 
 
 def slice_ancestors(t: TraceSet, bucket_ns: int = DEFAULT_BUCKET_NS) -> DataFrame:

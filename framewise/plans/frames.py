@@ -231,14 +231,25 @@ def approx_frame_percentiles(t: TraceSet, accuracy: int = 10_000) -> DataFrame:
                       F.col("_q")[1].alias("p90_ns"), F.col("_q")[2].alias("p99_ns"))
 
 
-def approx_traces_per_jank_type(t: TraceSet, rsd: float = 0.005) -> DataFrame:
-    """Per jank type over the fleet: exact frame count and a HyperLogLog
-    estimate of how many traces show it (relative std. error ``rsd``)."""
+def approx_traces_per_jank_type(t: TraceSet, rsd: float | None = None) -> DataFrame:
+    """Per jank type over the fleet: exact frame count and the number of
+    traces that show it.
+
+    By default the trace count is exact: frames are first reduced to one row
+    per (type, trace) where they live, and only those pairs, a few per trace,
+    are shuffled and counted; that meets any error bound and costs less than
+    a sketch when traces number in the millions.  With ``rsd`` set, a
+    HyperLogLog sketch with that relative standard error is merged instead.
+    """
     frames = dedupe(t.actual_frame_timeline_slice.select("trace_id", "id", "jank_type")
                     .filter(janky_condition(include_stuffing=True)), "trace_id", "id")
-    return (frames.groupBy("jank_type")
-            .agg(F.count(F.lit(1)).alias("frames"),
-                 F.approx_count_distinct("trace_id", rsd).alias("traces_approx")))
+    if rsd is not None:
+        return (frames.groupBy("jank_type")
+                .agg(F.count(F.lit(1)).alias("frames"),
+                     F.approx_count_distinct("trace_id", rsd).alias("traces_approx")))
+    per_trace = frames.groupBy("jank_type", "trace_id").agg(F.count(F.lit(1)).alias("n"))
+    return (per_trace.groupBy("jank_type")
+            .agg(F.sum("n").alias("frames"), F.count(F.lit(1)).alias("traces_approx")))
 
 
 __all__ = [

@@ -30,12 +30,34 @@ def _reader(spark: SparkSession, fmt: str, schema=None):
     if fmt == "csv":
         # Names may hold line feeds; the string 'None' is a jank type, not NULL.
         reader = (reader.option("header", "true").option("multiLine", "true")
-                  .option("escape", '"').option("nullValue", "\\N"))
+                  .option("escape", '"').option("nullValue", "\\N")
+                  .option("ignoreLeadingWhiteSpace", "false")
+                  .option("ignoreTrailingWhiteSpace", "false"))
     elif fmt == "json":
         reader = reader.option("multiLine", "false")
     return reader.format(fmt)
 
 
+def _writer(df: DataFrame, fmt: str):
+    writer = df.write.mode("overwrite").format(fmt)
+    if fmt == "csv":
+        # Keep leading and trailing spaces of names exactly as exported.
+        writer = (writer.option("header", "true").option("escape", '"')
+                  .option("quoteAll", "true").option("nullValue", "\\N")
+                  .option("ignoreLeadingWhiteSpace", "false")
+                  .option("ignoreTrailingWhiteSpace", "false"))
+    return writer
+
+
+def export_traces(t: TraceSet, root: str, fmt: str = "parquet") -> None:
+    """Write the ten tables as ``<root>/<table>.<ext>`` folders in a format
+    that ``load_traces`` reads back unchanged."""
+    if fmt not in FORMAT_EXTENSIONS:
+        raise ValueError(f"unsupported format {fmt!r}")
+    for name in TRACE_TABLES:
+        _writer(t.table(name), fmt).save(table_path(root, name, fmt))
+
+
 def _check_columns(spark: SparkSession, name: str, path: str, fmt: str) -> None:
     declared = [f.name for f in TRACE_SCHEMAS[name].fields]
     try:

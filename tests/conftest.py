@@ -8,6 +8,7 @@ variable.
 from __future__ import annotations
 
 import math
+from collections import Counter
 import os
 from datetime import date, datetime
 
@@ -58,7 +59,8 @@ def normalized(rows) -> list[tuple]:
 def assert_same_rows(actual, expected, context=""):
     a, e = normalized(actual), normalized(expected)
     if a != e:
-        missing = [r for r in e if r not in a][:5]
-        extra = [r for r in a if r not in e][:5]
+        ca, ce = Counter(a), Counter(e)
+        missing = list((ce - ca).elements())[:5]
+        extra = list((ca - ce).elements())[:5]
         raise AssertionError(f"{context}: {len(a)} rows vs {len(e)} expected; "
                              f"missing {missing}; unexpected {extra}")

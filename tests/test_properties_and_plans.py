@@ -184,3 +184,16 @@ def test_late_dumps_revise_increments_across_batches(spark, small_root):
         got = read_upserts(spark, out, ["device_id", "package", "captured_at", "received_at"])
         _, want = duck_rows(small_root, reference_sql("snapshot_deltas"))
         assert_same_rows(rows(got), want, "snapshot_deltas over two batches")
+
+
+@pytest.mark.parametrize("fmt", ["csv", "json", "parquet"])
+def test_formats_round_trip(spark, fmt):
+    from framewise.sources.traces import export_traces
+
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    t = load_traces(spark, root)
+    with tempfile.TemporaryDirectory() as tmp:
+        export_traces(t, tmp, fmt)
+        back = load_traces(spark, tmp, fmt=fmt)
+        for name in TRACE_TABLES:
+            assert_same_rows(rows(back.table(name)), rows(t.table(name)), f"{fmt} {name}")
