@@ -193,6 +193,10 @@ def janky_frame_blockers(spark, root):
     return SY.janky_frame_blockers(traces(spark, root))
 
 
+def janky_frame_thread_states(spark, root):
+    return SY.janky_frame_thread_states(traces(spark, root))
+
+
 # Operators applied to whole tables ------------------------------------------
 
 def filter_package(spark, root, package=EXAMPLE_PACKAGE):

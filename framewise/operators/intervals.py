@@ -190,45 +190,55 @@ def samples_in_intervals(samples: DataFrame, intervals: DataFrame,
     return pts.join(iv, cond, "left_semi").drop("_b")
 
 
-def frame_blockers(t: TraceSet, frames: DataFrame,
-                   bucket_ns: int = DEFAULT_BUCKET_NS) -> DataFrame:
-    """For each frame (trace_id, id, upid, ts, dur, ...), the main-thread
-    slice of its process (depth <= 1) overlapping it most.
+def overlap_pairs(left: DataFrame, right: DataFrame, on: list[str],
+                  bucket_ns: int = DEFAULT_BUCKET_NS) -> DataFrame:
+    """Left join of intervals that overlap: ``left`` and ``right`` each have
+    the key columns ``on`` plus ``l_ts``/``l_dur`` and ``r_ts``/``r_dur``
+    (half-open ``[ts, ts + dur)``, ``dur > 0``).
 
     Both sides are exploded over their buckets and a pair is kept only in
-    the bucket where its overlap starts, so each overlapping pair meets once.
-    Ties go to the earliest slice start, then the lowest id.
+    the bucket where its overlap starts, so each overlapping pair meets
+    exactly once.  Returns every left row at least once, with ``overlap_ns``
+    (NULL, like the right columns, when nothing overlaps in that bucket).
     """
+    lx = _explode_span(left, "l_ts", F.col("l_ts") + F.col("l_dur") - 1, bucket_ns)
+    rx = _explode_span(right, "r_ts", F.col("r_ts") + F.col("r_dur") - 1, bucket_ns, "_rb")
+    renamed = {k: f"_r_{k}" for k in on}
+    for k, v in renamed.items():
+        rx = rx.withColumnRenamed(k, v)
+    start = F.greatest(F.col("l_ts"), F.col("r_ts"))
+    cond = (F.col("_b") == F.col("_rb"))
+    for k, v in renamed.items():
+        cond = cond & (F.col(k) == F.col(v))
+    cond = (cond & (F.col("r_ts") < F.col("l_ts") + F.col("l_dur"))
+            & (F.col("r_ts") + F.col("r_dur") > F.col("l_ts"))
+            & (F.col("_b") == F.call_function("div", start, F.lit(bucket_ns))))
+    overlap = F.least(F.col("l_ts") + F.col("l_dur"), F.col("r_ts") + F.col("r_dur")) - start
+    joined = lx.join(rx, cond, "left")
+    return (joined.withColumn("overlap_ns", F.when(F.col("_rb").isNotNull(), overlap))
+            .drop("_b", "_rb", *renamed.values()))
+
+
+def frame_blockers(t: TraceSet, frames: DataFrame,
+                   bucket_ns: int = DEFAULT_BUCKET_NS) -> DataFrame:
+    """For each frame (trace_id, id, upid, ts, dur, process), the main-thread
+    slice of its process (depth <= 1) overlapping it most; ties go to the
+    earliest slice start, then the lowest id."""
     f = frames.select("trace_id", F.col("id").alias("frame_id"), "upid",
-                      F.col("ts").alias("f_ts"), F.col("dur").alias("f_dur"),
-                      "process")
-    f = _explode_span(f, "f_ts", F.col("f_ts") + F.col("f_dur") - 1, bucket_ns)
+                      F.col("ts").alias("l_ts"), F.col("dur").alias("l_dur"), "process")
     s = (join_slices_thread(t)
          .filter((F.col("is_main_thread") == 1) & (F.col("depth") <= 1)
                  & (F.col("dur") > 0) & F.col("name").isNotNull())
          .select("trace_id", "upid", F.col("id").alias("blocker_id"),
-                 F.col("name").alias("blocker"), F.col("ts").alias("s_ts"),
-                 F.col("dur").alias("s_dur")))
-    s = _explode_span(s, "s_ts", F.col("s_ts") + F.col("s_dur") - 1, bucket_ns)
-    s = s.withColumnRenamed("trace_id", "s_trace").withColumnRenamed(
-        "upid", "s_upid").withColumnRenamed("_b", "s_b")
-    overlap_start = F.greatest(F.col("f_ts"), F.col("s_ts"))
-    overlap = (F.least(F.col("f_ts") + F.col("f_dur"), F.col("s_ts") + F.col("s_dur"))
-               - overlap_start)
-    cond = ((F.col("trace_id") == F.col("s_trace")) & (F.col("upid") == F.col("s_upid"))
-            & (F.col("_b") == F.col("s_b"))
-            & (F.col("s_ts") < F.col("f_ts") + F.col("f_dur"))
-            & (F.col("s_ts") + F.col("s_dur") > F.col("f_ts"))
-            & (F.col("_b") == F.call_function("div", overlap_start, F.lit(bucket_ns))))
-    pairs = (f.join(s, cond, "left")
-             .withColumn("overlap_ns", F.when(F.col("blocker_id").isNotNull(), overlap)))
+                 F.col("name").alias("blocker"), F.col("ts").alias("r_ts"),
+                 F.col("dur").alias("r_dur")))
+    pairs = overlap_pairs(f, s, ["trace_id", "upid"], bucket_ns)
     order = F.when(F.col("blocker_id").isNotNull(),
-                   F.struct(F.col("overlap_ns"), -F.col("s_ts"), -F.col("blocker_id")))
-    best = (pairs.groupBy("trace_id", "frame_id", "process", "f_dur")
+                   F.struct(F.col("overlap_ns"), -F.col("r_ts"), -F.col("blocker_id")))
+    best = (pairs.groupBy("trace_id", "frame_id", "process", "l_dur")
             .agg(F.max_by(F.struct("blocker_id", "blocker", "overlap_ns"), order)
-                 .alias("_b")))
-    return best.select("trace_id", "frame_id", "process", F.col("f_dur").alias("dur"),
-                       F.col("_b.blocker_id").alias("blocker_id"),
-                       F.col("_b.blocker").alias("blocker"),
-                       F.col("_b.overlap_ns").alias("overlap_ns"))
-
+                 .alias("_best")))
+    return best.select("trace_id", "frame_id", "process", F.col("l_dur").alias("dur"),
+                       F.col("_best.blocker_id").alias("blocker_id"),
+                       F.col("_best.blocker").alias("blocker"),
+                       F.col("_best.overlap_ns").alias("overlap_ns"))

@@ -13,7 +13,8 @@ from framewise.functions.units import (frac_ms_label, mhz_whole, ms_frac, ms_who
                                        us_frac, whole_label)
 from framewise.model import TraceSet, dedupe
 from framewise.operators.filters import janky_condition, time_range_condition
-from framewise.operators.intervals import first_child, frame_blockers, samples_in_intervals
+from framewise.operators.intervals import (first_child, frame_blockers, overlap_pairs,
+                                          samples_in_intervals)
 from framewise.operators.joins import (join_cpu_counters, join_frames_process,
                                        join_slices_thread, resolve_entity)
 from framewise.operators.ranking import number_rows, rank_all, top_k
@@ -235,3 +236,45 @@ def janky_frame_blockers(t: TraceSet) -> DataFrame:
     return best.select("trace_id", "frame_id", "process", ms_whole("dur").alias("dur_ms"),
                        "blocker_id", "blocker", "overlap_ns",
                        classify_blocker("blocker").alias("what_blocked"))
+
+
+# Scheduler states grouped the way a frame's main-thread time is read: on a
+# CPU, waiting for one, sleeping, or in uninterruptible (usually I/O) sleep.
+STATE_GROUPS = {
+    "running_ns": ("Running",),
+    "runnable_ns": ("R", "R+"),
+    "sleeping_ns": ("S",),
+    "uninterruptible_ns": ("D", "DK"),
+}
+
+
+def janky_frame_thread_states(t: TraceSet) -> DataFrame:
+    """For every strictly janky frame, how long the main thread(s) of its
+    app spent running, runnable (waiting for a CPU), sleeping and in
+    uninterruptible sleep while the frame was produced; ``other_ns`` holds
+    the remaining states.  Open states (``dur = -1``) are left out."""
+    frames = (join_frames_process(t).filter(janky_condition() & (F.col("dur") > 0))
+              .select("trace_id", F.col("id").alias("frame_id"), "upid", "process",
+                      F.col("ts").alias("l_ts"), F.col("dur").alias("l_dur")))
+    mains = t.thread.filter(F.col("is_main_thread") == 1).select("trace_id", "utid", "upid")
+    states = (t.thread_state.filter(F.col("dur") > 0)
+              .join(mains, ["trace_id", "utid"], "inner")
+              .select("trace_id", "upid", F.col("id").alias("state_id"), "state",
+                      F.col("ts").alias("r_ts"), F.col("dur").alias("r_dur")))
+    pairs = dedupe(overlap_pairs(frames, states, ["trace_id", "upid"])
+                   .select("trace_id", "frame_id", "process", "l_dur", "state_id", "state",
+                           "overlap_ns"),
+                   "trace_id", "frame_id", "state_id")
+    grouped = [F.col("state").isin(*codes) for codes in STATE_GROUPS.values()]
+    known = F.lit(False)
+    for cond in grouped:
+        known = known | cond
+
+    def total(cond):
+        return F.coalesce(F.sum(F.when(cond, F.col("overlap_ns"))), F.lit(0).cast("long"))
+
+    agg = (pairs.groupBy("trace_id", "frame_id", "process", "l_dur")
+           .agg(*[total(c).alias(n) for n, c in zip(STATE_GROUPS, grouped)],
+                total(F.col("state").isNotNull() & ~known).alias("other_ns")))
+    return agg.select("trace_id", "frame_id", "process", ms_whole("l_dur").alias("dur_ms"),
+                      *STATE_GROUPS, "other_ns")
