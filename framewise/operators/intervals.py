@@ -12,7 +12,7 @@ stays as the join's residual condition.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from framewise.model import TraceSet, dedupe
@@ -72,23 +72,36 @@ def child_slices(t: TraceSet, parents: DataFrame | None = None,
 
     ``parents`` defaults to every slice; it needs trace_id, id, track_id,
     depth, ts and dur.  A parent with no child appears once with NULL child
-    columns.
+    columns.  Parents are exploded over their buckets and left-joined to the
+    children starting in each bucket; a window per parent then keeps the
+    matches, or a single empty row for a parent matched in no bucket.
     """
-    parents = (dedupe(_slice_rows(t), "trace_id", "id") if parents is None
-               else dedupe(parents, "trace_id", "id"))
-    pairs = dedupe(
-        child_pairs(parents.withColumnRenamed("id", "parent_id"), _slice_rows(t),
-                    longer_than_ns, bucket_ns),
-        "trace_id", "parent_id", "child_id")
-    matched = pairs.select("trace_id", "parent_id").distinct()
-    childless = (parents.select("trace_id", F.col("id").alias("parent_id"))
-                 .join(matched, ["trace_id", "parent_id"], "left_anti")
-                 .select("trace_id", "parent_id",
-                         F.lit(None).cast("long").alias("child_id"),
-                         F.lit(None).cast("string").alias("child_name"),
-                         F.lit(None).cast("long").alias("child_ts"),
-                         F.lit(None).cast("long").alias("child_dur")))
-    return pairs.unionByName(childless)
+    base = _slice_rows(t) if parents is None else parents
+    p = base.select("trace_id", F.col("id").alias("parent_id"), "track_id",
+                    (F.col("depth") + 1).alias("child_depth"),
+                    F.col("ts").alias("p_ts"), F.col("dur").alias("p_dur"))
+    # Open or empty parents cannot contain a child: one bucket is enough.
+    span_end = F.when(F.col("p_dur") > 0, F.col("p_ts") + F.col("p_dur") - 1).otherwise(
+        F.col("p_ts"))
+    p = _explode_span(p, "p_ts", span_end, bucket_ns)
+    c = (_slice_rows(t).filter(F.col("dur") > F.lit(longer_than_ns))
+         .select(F.col("trace_id").alias("c_trace"), F.col("track_id").alias("c_track"),
+                 F.col("depth").alias("c_depth"), F.col("id").alias("child_id"),
+                 F.col("name").alias("child_name"), F.col("ts").alias("child_ts"),
+                 F.col("dur").alias("child_dur"),
+                 _bucket_of("ts", bucket_ns).alias("c_b")))
+    cond = ((F.col("trace_id") == F.col("c_trace")) & (F.col("track_id") == F.col("c_track"))
+            & (F.col("child_depth") == F.col("c_depth")) & (F.col("_b") == F.col("c_b"))
+            & (F.col("p_dur") > 0) & (F.col("child_ts") > F.col("p_ts"))
+            & (F.col("child_ts") < F.col("p_ts") + F.col("p_dur")))
+    joined = p.join(c, cond, "left")
+    per_parent = Window.partitionBy("trace_id", "parent_id")
+    first_bucket = F.col("_b") == F.call_function("div", F.col("p_ts"), F.lit(bucket_ns))
+    kept = (joined.withColumn("_matches", F.count("child_id").over(per_parent))
+            .filter(F.col("child_id").isNotNull() | ((F.col("_matches") == 0) & first_bucket)))
+    return (kept.select("trace_id", "parent_id", "child_id", "child_name", "child_ts",
+                        "child_dur")
+            .dropDuplicates(["trace_id", "parent_id", "child_id"]))
 
 
 def first_child(t: TraceSet, parents: DataFrame, longer_than_ns: int = 50_000,
@@ -104,78 +117,76 @@ def first_child(t: TraceSet, parents: DataFrame, longer_than_ns: int = 50_000,
     return parents.join(first, ["trace_id", "id"], "left")
 
 
-def slice_parents(t: TraceSet, bucket_ns: int = DEFAULT_BUCKET_NS) -> DataFrame:
+def _with_open_ends(rows: DataFrame) -> DataFrame:
+    """Slices with ``dur > 0``, plus open slices (``dur = -1``, still running
+    when the capture stopped) given a duration reaching just past the last
+    slice start on their track, so both kinds go through one bucketed join.
+    """
+    track_end = (rows.groupBy("trace_id", "track_id")
+                 .agg((F.max("ts") + 1).alias("_end")))
+    open_ = (rows.filter(F.col("dur") == -1)
+             .join(track_end, ["trace_id", "track_id"], "inner")
+             .withColumn("dur", F.col("_end") - F.col("ts")).drop("_end"))
+    return rows.filter(F.col("dur") > 0).unionByName(open_)
+
+
+def slice_parents(t: TraceSet, bucket_ns: int = DEFAULT_BUCKET_NS,
+                  with_name: bool = False) -> DataFrame:
     """Each distinct slice with the id of its parent (NULL if none).
 
     The parent of a slice at depth d > 0 is, on the same track at depth
     d - 1, the latest-starting slice that starts at or before it and still
     runs at its start (an open slice runs to the end), ties to the lowest id.
 
-    Every slice row is left-joined to the closed candidates of its bucket
-    and inner-joined to the open ones; one aggregation per slice then picks
-    the parent.  Exact repeated rows need no separate pass: copies of a slice
-    fall into the same group and copies of a parent give the same id.
+    Every slice row is left-joined to the candidate parents of its time
+    bucket, and one aggregation per slice picks the parent.  Exact repeated
+    rows need no separate pass: copies of a slice fall into the same group
+    and copies of a parent give the same id.
     """
     rows = _slice_rows(t)
     kids = rows.select("trace_id", F.col("track_id").alias("k_track"),
                        F.col("id").alias("k_id"), F.col("depth").alias("k_depth"),
-                       F.col("ts").alias("k_ts"),
+                       F.col("ts").alias("k_ts"), F.col("name").alias("k_name"),
                        _bucket_of("ts", bucket_ns).alias("k_b"))
-    closed = (rows.filter(F.col("dur") > 0)
-              .select(F.col("trace_id").alias("p_trace"), F.col("track_id").alias("p_track"),
-                      F.col("depth").alias("p_depth"), F.col("id").alias("p_id"),
-                      F.col("ts").alias("p_ts"), F.col("dur").alias("p_dur")))
-    closed = _explode_span(closed, "p_ts", F.col("p_ts") + F.col("p_dur") - 1, bucket_ns)
+    cands = (_with_open_ends(rows)
+             .select(F.col("trace_id").alias("p_trace"), F.col("track_id").alias("p_track"),
+                     F.col("depth").alias("p_depth"), F.col("id").alias("p_id"),
+                     F.col("ts").alias("p_ts"), F.col("dur").alias("p_dur")))
+    cands = _explode_span(cands, "p_ts", F.col("p_ts") + F.col("p_dur") - 1, bucket_ns)
     inside = ((F.col("trace_id") == F.col("p_trace")) & (F.col("k_track") == F.col("p_track"))
               & (F.col("k_depth") - 1 == F.col("p_depth")) & (F.col("k_b") == F.col("_b"))
               & (F.col("p_ts") <= F.col("k_ts"))
               & (F.col("k_ts") < F.col("p_ts") + F.col("p_dur")))
-    in_closed = kids.join(closed, inside, "left").select(
-        "trace_id", "k_id", "k_depth", "p_id", "p_ts")
-    # Open slices (still running when the capture stopped) are the last of
-    # their track and depth, so only a handful exist per track.
-    open_ = (rows.filter(F.col("dur") == -1)
-             .select("trace_id", F.col("track_id").alias("k_track"),
-                     (F.col("depth") + 1).alias("k_depth"), F.col("id").alias("p_id"),
-                     F.col("ts").alias("p_ts")))
-    in_open = (kids.join(open_, ["trace_id", "k_track", "k_depth"], "inner")
-               .filter(F.col("p_ts") <= F.col("k_ts"))
-               .select("trace_id", "k_id", "k_depth", "p_id", "p_ts"))
     order = F.when(F.col("p_id").isNotNull(), F.struct(F.col("p_ts"), -F.col("p_id")))
-    return (in_closed.unionByName(in_open)
+    extra = [F.first("k_name").alias("name")] if with_name else []
+    return (kids.join(cands, inside, "left")
             .groupBy("trace_id", F.col("k_id").alias("id"))
             .agg(F.first("k_depth").alias("depth"),
-                 F.max_by("p_id", order).alias("parent_id")))
+                 F.max_by("p_id", order).alias("parent_id"), *extra))
 
 
 def slice_ancestors(t: TraceSet, bucket_ns: int = DEFAULT_BUCKET_NS) -> DataFrame:
     """Each slice with its parent and its top-level (depth 0) ancestor.
 
     The root is found level by level: depth-d slices take the root of their
-    parent, computed for depth d - 1.  The parent table is checkpointed
-    once so each level reads it instead of recomputing the interval join.
-    A broken chain gives a NULL root.
+    parent, computed for depth d - 1, so the number of joins is the nesting
+    depth, not the number of slices.  The parent table is checkpointed once
+    (to the session's checkpoint folder) so each level reads it instead of
+    recomputing the interval join.  A broken chain gives a NULL root.
     """
-    parents = slice_parents(t, bucket_ns).checkpoint()
-    names = dedupe(t.slice.select("trace_id", "id", "name"), "trace_id", "id")
-    max_depth = parents.agg(F.max("depth")).first()[0]
+    parents = slice_parents(t, bucket_ns, with_name=True).checkpoint()
+    max_depth = parents.agg(F.max("depth")).first()[0] or 0
+    cols = ["trace_id", "id", "depth", "parent_id", "root_id", "root_name"]
     level = (parents.filter(F.col("depth") == 0)
-             .join(names, ["trace_id", "id"], "inner")
-             .select("trace_id", "id", F.col("id").alias("root_id"),
+             .select("trace_id", "id", "depth", "parent_id", F.col("id").alias("root_id"),
                      F.col("name").alias("root_name")))
-    levels = [level]
-    for depth in range(1, (max_depth or 0) + 1):
-        up = level.select("trace_id", F.col("id").alias("parent_id"), "root_id",
-                          "root_name")
+    result = level
+    for depth in range(1, max_depth + 1):
+        up = level.select("trace_id", F.col("id").alias("parent_id"), "root_id", "root_name")
         level = (parents.filter(F.col("depth") == depth)
-                 .join(up, ["trace_id", "parent_id"], "left")
-                 .select("trace_id", "id", "root_id", "root_name"))
-        levels.append(level)
-    roots = levels[0]
-    for extra in levels[1:]:
-        roots = roots.unionByName(extra)
-    return (parents.join(roots, ["trace_id", "id"], "left")
-            .select("trace_id", "id", "depth", "parent_id", "root_id", "root_name"))
+                 .join(up, ["trace_id", "parent_id"], "left").select(*cols))
+        result = result.unionByName(level)
+    return result
 
 
 def samples_in_intervals(samples: DataFrame, intervals: DataFrame,
