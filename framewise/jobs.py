@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from framewise.functions import classify as C
 from framewise.functions import units as U
 from framewise.functions.text import single_line as single_line_col
-from framewise.model import TraceSet, dedupe
+from framewise.model import TraceSet
 from framewise.operators import filters as FL
 from framewise.operators import intervals as IV
 from framewise.operators import joins as J
@@ -201,31 +201,31 @@ def janky_frame_thread_states(spark, root):
 
 def filter_package(spark, root, package=EXAMPLE_PACKAGE):
     t = traces(spark, root)
-    return dedupe(FL.filter_package(t.process, package), "trace_id", "upid")
+    return t.dedupe(FL.filter_package(t.process, package), "trace_id", "upid")
 
 
 def filter_janky(spark, root, include_stuffing=False):
     t = traces(spark, root)
-    return dedupe(FL.filter_janky(t.actual_frame_timeline_slice, include_stuffing),
+    return t.dedupe(FL.filter_janky(t.actual_frame_timeline_slice, include_stuffing),
                   "trace_id", "id")
 
 
 def filter_threads(spark, root, role="main", tid=None):
     t = traces(spark, root)
-    return dedupe(FL.filter_threads(t.thread, role, tid), "trace_id", "utid")
+    return t.dedupe(FL.filter_threads(t.thread, role, tid), "trace_id", "utid")
 
 
 def filter_slices(spark, root, longer_than_ns=2_000_000, max_depth=None, names=None,
                   patterns=SL.RENDER_BOTTLENECK_NAMES, exclude=None):
     t = traces(spark, root)
-    return dedupe(FL.filter_slices(t.slice, longer_than_ns, max_depth, names, patterns,
+    return t.dedupe(FL.filter_slices(t.slice, longer_than_ns, max_depth, names, patterns,
                                    exclude), "trace_id", "id")
 
 
 def filter_time_range(spark, root, start_ns=259_500_000_000_000,
                       end_ns=300_000_000_000_000):
     t = traces(spark, root)
-    return dedupe(FL.filter_time_range(t.thread_state, start_ns, end_ns), "trace_id", "id")
+    return t.dedupe(FL.filter_time_range(t.thread_state, start_ns, end_ns), "trace_id", "id")
 
 
 def frames_with_process(spark, root):
@@ -385,7 +385,7 @@ def running_frame_stats(spark, root, package=None, since_ns=None):
 
     out, ckpt, _ = _stream_paths(spark, "running-frame-stats")
     t = traces(spark, root)
-    processes = dedupe(J.process_by_track(t).select("trace_id", "track_id", "process"),
+    processes = t.dedupe(J.process_by_track(t).select("trace_id", "track_id", "process"),
                        "trace_id", "track_id")
     frames = P.frame_stream(spark, root)
     stats = P.running_frame_stats(frames, processes, package, since_ns)

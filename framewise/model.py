@@ -84,6 +84,9 @@ class TraceSet:
 
     tables: dict[str, DataFrame]
     source: str | None = None
+    # True when the tables are known to hold no repeated rows (for example
+    # when read back from the fleet store), so no de-duplication is planned.
+    distinct: bool = False
     _dims: dict[str, DataFrame] = field(default_factory=dict, repr=False)
 
     def __getattr__(self, name: str) -> DataFrame:
@@ -95,11 +98,16 @@ class TraceSet:
     def table(self, name: str) -> DataFrame:
         return self.tables[name]
 
+    def dedupe(self, df: DataFrame, *key: str) -> DataFrame:
+        """Drop exact repeated rows of a result derived from these tables,
+        unless the tables are known to be distinct already."""
+        return df if self.distinct else dedupe(df, *key)
+
     def distinct_table(self, name: str) -> DataFrame:
         """One row per key of a table, repeated rows removed."""
         df = self.tables[name]
         if name in MAY_REPEAT:
-            return dedupe(df, "trace_id", TABLE_KEYS[name])
+            return self.dedupe(df, "trace_id", TABLE_KEYS[name])
         return df
 
     @property

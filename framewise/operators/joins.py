@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from framewise.model import TraceSet, dedupe
+from framewise.model import TraceSet
 
 
 def process_by_track(t: TraceSet) -> DataFrame:
@@ -62,7 +62,7 @@ def frames_with_process(t: TraceSet, where: Column | None = None) -> DataFrame:
     df = join_frames_process(t)
     if where is not None:
         df = df.filter(where)
-    return dedupe(df, "trace_id", "id")
+    return t.dedupe(df, "trace_id", "id")
 
 
 def join_slices_thread(t: TraceSet, with_process: bool = True) -> DataFrame:
@@ -84,7 +84,7 @@ def slices_with_thread(t: TraceSet, with_process: bool = True,
     df = join_slices_thread(t, with_process)
     if where is not None:
         df = df.filter(where)
-    return dedupe(df, "trace_id", "id")
+    return t.dedupe(df, "trace_id", "id")
 
 
 def join_cpu_counters(t: TraceSet, name: str = "cpufreq") -> DataFrame:
@@ -102,7 +102,7 @@ def cpu_counters(t: TraceSet, name: str = "cpufreq",
     df = join_cpu_counters(t, name)
     if where is not None:
         df = df.filter(where)
-    return dedupe(df, "trace_id", "id")
+    return t.dedupe(df, "trace_id", "id")
 
 
 def join_expected_actual(t: TraceSet) -> DataFrame:
@@ -125,7 +125,7 @@ def match_expected_frames(t: TraceSet, where: Column | None = None) -> DataFrame
     df = join_expected_actual(t)
     if where is not None:
         df = df.filter(where)
-    return dedupe(df.select("trace_id", "actual_id", "expected_id", "name", "upid",
+    return t.dedupe(df.select("trace_id", "actual_id", "expected_id", "name", "upid",
                             "expected_ts", "expected_dur", "actual_ts", "actual_dur",
                             "jank_type", "on_time_finish"),
                   "trace_id", "actual_id", "expected_id")

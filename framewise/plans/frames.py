@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from framewise.functions.text import matches_package
 from framewise.functions.units import ms_frac, ms_whole, ms_whole_of_double, whole_label
-from framewise.model import TraceSet, dedupe
+from framewise.model import TraceSet
 from framewise.operators.filters import janky_condition, package_condition
 from framewise.operators.joins import (join_expected_actual, join_frames_process,
                                        process_by_track)
@@ -39,7 +39,7 @@ def jank_by_type(t: TraceSet) -> DataFrame:
     no process join, so frames on unknown tracks count.  Ranked by total."""
     frames = (t.actual_frame_timeline_slice.select("trace_id", "id", "jank_type", "dur")
               .filter(janky_condition(include_stuffing=True)))
-    agg = (dedupe(frames, "trace_id", "id").groupBy("trace_id", "jank_type")
+    agg = (t.dedupe(frames, "trace_id", "id").groupBy("trace_id", "jank_type")
            .agg(F.count(F.lit(1)).alias("count"), F.sum("dur").alias("_sum"),
                 F.avg("dur").alias("_avg"), F.max("dur").alias("_max")))
     out = agg.select("trace_id", "jank_type", "count",
@@ -57,7 +57,7 @@ def _strict_frames(t: TraceSet, package: str | None = None,
 def jank_by_process(t: TraceSet, limit: int = 15) -> DataFrame:
     """Processes of each trace ranked by strict-jank time: janky frames,
     total and worst frame in whole ms.  Processes sharing a name merge."""
-    frames = dedupe(_strict_frames(t), "trace_id", "id")
+    frames = t.dedupe(_strict_frames(t), "trace_id", "id")
     agg = (frames.groupBy("trace_id", "process")
            .agg(F.count(F.lit(1)).alias("janky_frames"), F.sum("dur").alias("_sum"),
                 F.max("dur").alias("_max"))
@@ -72,7 +72,7 @@ def jank_by_process(t: TraceSet, limit: int = 15) -> DataFrame:
 def jank_overview(t: TraceSet, package: str | None = None, limit: int = 10) -> DataFrame:
     """Which apps drop frames and how badly: strict janky frames, worst,
     mean and total jank time as whole-ms labels, ranked by raw total."""
-    frames = dedupe(_strict_frames(t, package), "trace_id", "id")
+    frames = t.dedupe(_strict_frames(t, package), "trace_id", "id")
     agg = (frames.groupBy("trace_id", F.col("process").alias("app"))
            .agg(F.count(F.lit(1)).alias("janky_frames"), F.max("dur").alias("_max"),
                 F.avg("dur").alias("_avg"), F.sum("dur").alias("_sum")))
@@ -93,7 +93,7 @@ def jank_overview(t: TraceSet, package: str | None = None, limit: int = 10) -> D
 def jank_root_causes(t: TraceSet, package: str | None = None) -> DataFrame:
     """Janky frames (any jank) of known processes per jank type, with mean
     and worst duration labels, most frequent first."""
-    frames = dedupe(_strict_frames(t, package, include_stuffing=True), "trace_id", "id")
+    frames = t.dedupe(_strict_frames(t, package, include_stuffing=True), "trace_id", "id")
     agg = (frames.groupBy("trace_id", F.col("jank_type").alias("cause"))
            .agg(F.count(F.lit(1)).alias("occurrences"), F.avg("dur").alias("_avg"),
                 F.max("dur").alias("_max"))
@@ -156,7 +156,7 @@ def fleet_jank_by_app(t: TraceSet) -> DataFrame:
     """Apps across all traces: traces, frames, strictly janky frames, their
     share, total and worst jank time in whole ms.  Built from per-trace
     partial results, so it equals the merge of any split of the traces."""
-    frames = dedupe(join_frames_process(t).select("trace_id", "id", "process", "dur",
+    frames = t.dedupe(join_frames_process(t).select("trace_id", "id", "process", "dur",
                                                   "jank_type"), "trace_id", "id")
     strict = janky_condition()
     per_trace = (frames.groupBy("process", "trace_id")
@@ -178,7 +178,7 @@ def fleet_jank_by_app(t: TraceSet) -> DataFrame:
 def jank_trend_by_day(t: TraceSet) -> DataFrame:
     """Fleet strict-jank rate per capture day (from the trace id's stamp);
     traces without a valid stamp form one NULL day."""
-    frames = dedupe(join_frames_process(t).select("trace_id", "id", "jank_type"),
+    frames = t.dedupe(join_frames_process(t).select("trace_id", "id", "jank_type"),
                     "trace_id", "id")
     per_trace = (frames.groupBy("trace_id")
                  .agg(F.count(F.lit(1)).alias("n"), F.count_if(janky_condition()).alias("j")))
@@ -202,7 +202,7 @@ def worst_frames_fleet(t: TraceSet, limit: int = 100) -> DataFrame:
 def frame_deadline_misses(t: TraceSet) -> DataFrame:
     """Per app, how often and by how much frames end after their expected
     deadline (pairs as in expected/actual matching, known processes)."""
-    pairs = dedupe(_pairs_with_process(t).filter(F.col("actual_dur") >= 0)
+    pairs = t.dedupe(_pairs_with_process(t).filter(F.col("actual_dur") >= 0)
                    .select("trace_id", "actual_id", "expected_id", "process",
                            "actual_ts", "actual_dur", "expected_ts", "expected_dur"),
                    "trace_id", "actual_id", "expected_id")
@@ -222,7 +222,7 @@ def frame_deadline_misses(t: TraceSet) -> DataFrame:
 def approx_frame_percentiles(t: TraceSet, accuracy: int = 10_000) -> DataFrame:
     """Frame-duration percentiles per app over the fleet from mergeable
     quantile sketches; rank error at most ``1 / accuracy`` of the frames."""
-    frames = dedupe(join_frames_process(t).filter(F.col("dur") >= 0)
+    frames = t.dedupe(join_frames_process(t).filter(F.col("dur") >= 0)
                     .select("trace_id", "id", "process", "dur"), "trace_id", "id")
     agg = (frames.groupBy("process")
            .agg(F.count(F.lit(1)).alias("frames"),
@@ -241,7 +241,7 @@ def approx_traces_per_jank_type(t: TraceSet, rsd: float | None = None) -> DataFr
     a sketch when traces number in the millions.  With ``rsd`` set, a
     HyperLogLog sketch with that relative standard error is merged instead.
     """
-    frames = dedupe(t.actual_frame_timeline_slice.select("trace_id", "id", "jank_type")
+    frames = t.dedupe(t.actual_frame_timeline_slice.select("trace_id", "id", "jank_type")
                     .filter(janky_condition(include_stuffing=True)), "trace_id", "id")
     if rsd is not None:
         return (frames.groupBy("jank_type")

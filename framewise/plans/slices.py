@@ -16,7 +16,7 @@ from framewise.functions.classify import (blocker_category, classify_binder_seve
                                           classify_blocker, classify_render_wait)
 from framewise.functions.text import any_contains_ci, single_line, starts_ci
 from framewise.functions.units import (frac_ms_label, ms_frac, ms_whole, whole_label)
-from framewise.model import TraceSet, dedupe
+from framewise.model import TraceSet
 from framewise.operators.filters import package_condition
 from framewise.operators.joins import join_slices_thread
 from framewise.operators.ranking import rank_all, top_k
@@ -162,7 +162,7 @@ def gc_by_process(t: TraceSet, limit: int = 10) -> DataFrame:
     0.1 ms; young collections included; nested slices each count)."""
     rows = _apply(join_slices_thread(t), F.col("dur") > 100_000,
                   any_contains_ci("name", GC_TOTAL_NAMES))
-    agg = (dedupe(rows.select("trace_id", "id", "process", "dur"), "trace_id", "id")
+    agg = (t.dedupe(rows.select("trace_id", "id", "process", "dur"), "trace_id", "id")
            .groupBy("trace_id", "process")
            .agg(F.count(F.lit(1)).alias("gc_count"), F.sum("dur").alias("_sum"),
                 F.max("dur").alias("_max"))
@@ -175,7 +175,7 @@ def gc_by_process(t: TraceSet, limit: int = 10) -> DataFrame:
 
 def blocker_categories(t: TraceSet) -> DataFrame:
     """Main-thread blocker time per app and blocker category, fleet-wide."""
-    rows = dedupe(blocker_rows(t).select("trace_id", "id", "process", "name", "dur"),
+    rows = t.dedupe(blocker_rows(t).select("trace_id", "id", "process", "name", "dur"),
                   "trace_id", "id")
     per_trace = (rows.groupBy(F.col("process").alias("app"),
                               blocker_category("name").alias("category"), "trace_id")
@@ -189,7 +189,7 @@ def blocker_categories(t: TraceSet) -> DataFrame:
 
 def render_waits_by_category(t: TraceSet) -> DataFrame:
     """Render-thread waits per trace, app and explanation, with no cut."""
-    rows = dedupe(render_wait_rows(t, RENDER_BOTTLENECK_NAMES)
+    rows = t.dedupe(render_wait_rows(t, RENDER_BOTTLENECK_NAMES)
                   .select("trace_id", "id", "process", "name", "dur"), "trace_id", "id")
     agg = (rows.groupBy("trace_id", F.col("process").alias("app"),
                         classify_render_wait("name").alias("explanation"))
@@ -201,7 +201,7 @@ def render_waits_by_category(t: TraceSet) -> DataFrame:
 
 def binder_severity_by_app(t: TraceSet) -> DataFrame:
     """Slow main-thread binder calls per app and severity, fleet-wide."""
-    rows = dedupe(binder_call_rows(t).select("trace_id", "id", "process", "dur"),
+    rows = t.dedupe(binder_call_rows(t).select("trace_id", "id", "process", "dur"),
                   "trace_id", "id")
     per_trace = (rows.groupBy(F.col("process").alias("caller_app"),
                               classify_binder_severity("dur").alias("severity"), "trace_id")

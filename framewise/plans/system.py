@@ -11,7 +11,7 @@ from framewise.functions.classify import (classify_blocker, classify_server_work
 from framewise.functions.text import matches_package
 from framewise.functions.units import (frac_ms_label, mhz_whole, ms_frac, ms_whole,
                                        us_frac, whole_label)
-from framewise.model import TraceSet, dedupe
+from framewise.model import TraceSet
 from framewise.operators.filters import janky_condition, time_range_condition
 from framewise.operators.intervals import (first_child, frame_blockers, overlap_pairs,
                                           samples_in_intervals)
@@ -42,7 +42,7 @@ def _second_of(col: str = "ts"):
 def cpu_frequency_summary(t: TraceSet, name: str = "cpufreq") -> DataFrame:
     """Per trace and CPU: minimum, maximum and mean sampled frequency in
     whole MHz over the whole trace (the mean is per sample, not per time)."""
-    samples = dedupe(join_cpu_counters(t, name), "trace_id", "id")
+    samples = t.dedupe(join_cpu_counters(t, name), "trace_id", "id")
     agg = (samples.groupBy("trace_id", "cpu")
            .agg(F.min("value").alias("_min"), F.max("value").alias("_max"),
                 F.avg("value").alias("_avg"))
@@ -152,7 +152,7 @@ def binder_timeline(t: TraceSet, start_ns: int | None = None,
 def find_processes(t: TraceSet, package: str) -> DataFrame:
     """pid and name of every process matching an app pattern."""
     rows = t.process.filter(matches_package("name", package))
-    return dedupe(rows, "trace_id", "upid").select("trace_id", "pid", "name")
+    return t.dedupe(rows, "trace_id", "upid").select("trace_id", "pid", "name")
 
 
 def resolve_package(t: TraceSet, package: str) -> DataFrame:
@@ -165,7 +165,7 @@ def process_threads(t: TraceSet, package: str) -> DataFrame:
     """Threads of the first process matching an app pattern, per trace."""
     proc = resolve_package(t, package).select("trace_id", "upid")
     threads = t.thread.join(proc, ["trace_id", "upid"], "left_semi")
-    return dedupe(threads, "trace_id", "utid").select("trace_id", "tid", "name",
+    return t.dedupe(threads, "trace_id", "utid").select("trace_id", "tid", "name",
                                                       "is_main_thread")
 
 
@@ -181,7 +181,7 @@ def _main_thread_states(t: TraceSet) -> DataFrame:
 def main_thread_state_time(t: TraceSet) -> DataFrame:
     """How each app main thread spent its time across scheduler states;
     ``share`` of one thread's states sums to 1."""
-    rows = dedupe(_main_thread_states(t).select("trace_id", "id", "utid", "state",
+    rows = t.dedupe(_main_thread_states(t).select("trace_id", "id", "utid", "state",
                                                 "process", "thread", "dur"),
                   "trace_id", "id")
     agg = (rows.groupBy("trace_id", "utid", "state")
@@ -198,7 +198,7 @@ def main_thread_state_time(t: TraceSet) -> DataFrame:
 def blocked_function_time(t: TraceSet) -> DataFrame:
     """Uninterruptible sleep of app main threads per app and kernel blocking
     function over the fleet, split by whether it was I/O wait."""
-    rows = dedupe(_main_thread_states(t).filter(F.col("state").isin("D", "DK"))
+    rows = t.dedupe(_main_thread_states(t).filter(F.col("state").isin("D", "DK"))
                   .select("trace_id", "id", "process", "blocked_function", "io_wait", "dur"),
                   "trace_id", "id")
     per_trace = (rows.groupBy("process", "blocked_function", "trace_id")
@@ -220,7 +220,7 @@ def cpu_frequency_during_jank(t: TraceSet, name: str = "cpufreq") -> DataFrame:
               .select("trace_id", F.col("ts").alias("start"),
                       (F.col("ts") + F.col("dur")).alias("end")))
     samples = join_cpu_counters(t, name)
-    hits = dedupe(samples_in_intervals(samples, frames), "trace_id", "id")
+    hits = t.dedupe(samples_in_intervals(samples, frames), "trace_id", "id")
     return (hits.groupBy("trace_id", "cpu")
             .agg(F.count(F.lit(1)).alias("samples"), F.min("value").alias("_min"),
                  F.max("value").alias("_max"), F.avg("value").alias("_avg"))
@@ -261,7 +261,7 @@ def janky_frame_thread_states(t: TraceSet) -> DataFrame:
               .join(mains, ["trace_id", "utid"], "inner")
               .select("trace_id", "upid", F.col("id").alias("state_id"), "state",
                       F.col("ts").alias("r_ts"), F.col("dur").alias("r_dur")))
-    pairs = dedupe(overlap_pairs(frames, states, ["trace_id", "upid"])
+    pairs = t.dedupe(overlap_pairs(frames, states, ["trace_id", "upid"])
                    .select("trace_id", "frame_id", "process", "l_dur", "state_id", "state",
                            "overlap_ns"),
                    "trace_id", "frame_id", "state_id")

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from framewise.model import TABLE_KEYS, TRACE_SCHEMAS, TRACE_TABLES, TraceSet, dedupe
+from framewise.model import TABLE_KEYS, TRACE_SCHEMAS, TRACE_TABLES, TraceSet
 
 FORMAT_EXTENSIONS = {"parquet": "parquet", "csv": "csv", "json": "json"}
 
@@ -112,7 +112,7 @@ def table_health(t: TraceSet) -> DataFrame:
         key = TABLE_KEYS[name]
         refs = REFERENCES[name]
         cols = ["trace_id", key] + [c for c, _, _ in refs if c != key]
-        rows = dedupe(t.table(name).select(*cols), "trace_id", key)
+        rows = t.dedupe(t.table(name).select(*cols), "trace_id", key)
         orphan = F.lit(False)
         for i, (col, target, target_key) in enumerate(refs):
             flag = f"_ok{i}"

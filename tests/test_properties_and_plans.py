@@ -197,3 +197,21 @@ def test_formats_round_trip(spark, fmt):
         back = load_traces(spark, tmp, fmt=fmt)
         for name in TRACE_TABLES:
             assert_same_rows(rows(back.table(name)), rows(t.table(name)), f"{fmt} {name}")
+
+
+def test_store_keeps_one_copy_and_reads_back_distinct(spark, odd_root):
+    from framewise.sources.store import read_store_traces, store_summary, write_delivery
+
+    t = load_traces(spark, odd_root)
+    with tempfile.TemporaryDirectory() as tmp:
+        write_delivery(t, tmp)
+        first = rows(store_summary(spark, tmp))
+        write_delivery(t, tmp)  # the same delivery again changes nothing
+        assert_same_rows(rows(store_summary(spark, tmp)), first, "store rerun")
+        stored = read_store_traces(spark, tmp)
+        assert stored.distinct
+        for query in (FR.jank_by_type, SL.main_thread_blockers, SY.server_reply_work,
+                      FR.fleet_jank_by_app):
+            assert_same_rows(rows(query(stored)), rows(query(t)), query.__name__)
+        plan = FR.jank_by_type(stored)._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange") <= 2
