@@ -64,13 +64,20 @@ SNAPSHOT_FILE_SCHEMA = StructType([
 
 
 def dedupe(df: DataFrame, *key: str) -> DataFrame:
-    """Drop exact repeated rows, given columns that identify a row.
-
-    Repeated rows in the exports are whole-row copies, so keeping one row per
-    key equals ``distinct()`` while hashing only the key.  Filters and joins
-    may run before this, since copies agree on every column.
+    """Drop exact repeated rows; ``key`` names the columns that identify a
+    row and must be among the selected columns.
+
+    Rows that share a key in the exports are whole-row copies, so one row per
+    key equals ``distinct()``.  ``distinct`` is used because it groups on the
+    columns themselves and runs as a hash aggregation, while keeping the
+    first row per key needs a sort-based aggregation for string columns.
+    Filters and joins may run before this, since copies agree on every
+    column.
     """
-    return df.dropDuplicates(list(key))
+    missing = [k for k in key if k not in df.columns]
+    if missing:
+        raise ValueError(f"key columns {missing} are not selected")
+    return df.distinct()
 
 
 @dataclass

@@ -101,7 +101,7 @@ def child_slices(t: TraceSet, parents: DataFrame | None = None,
             .filter(F.col("child_id").isNotNull() | ((F.col("_matches") == 0) & first_bucket)))
     return (kept.select("trace_id", "parent_id", "child_id", "child_name", "child_ts",
                         "child_dur")
-            .dropDuplicates(["trace_id", "parent_id", "child_id"]))
+            .distinct())
 
 
 def first_child(t: TraceSet, parents: DataFrame, longer_than_ns: int = 50_000,

@@ -34,7 +34,8 @@ def top_k(df: DataFrame, group: Sequence[str], order: Sequence[Column], k: int |
     ranked = df.withColumn(rank_col, F.dense_rank().over(w).cast("int"))
     if k is not None:
         ranked = ranked.filter(F.col(rank_col) <= F.lit(k))
-    return ranked.dropDuplicates([*group, *key])
+    # Copies share every value, the rank included, so distinct() keeps one.
+    return ranked.distinct()
 
 
 def global_top_k(df: DataFrame, order: Sequence[Column], k: int, key: Sequence[str],
@@ -47,7 +48,7 @@ def global_top_k(df: DataFrame, order: Sequence[Column], k: int, key: Sequence[s
     w = Window.orderBy(*order)
     ranked = (df.withColumn(rank_col, F.dense_rank().over(w).cast("int"))
               .filter(F.col(rank_col) <= F.lit(k)))
-    return ranked.dropDuplicates([*key])
+    return ranked.distinct()
 
 
 def number_rows(df: DataFrame, group: Sequence[str], order: Sequence[Column],
@@ -61,7 +62,7 @@ def number_rows(df: DataFrame, group: Sequence[str], order: Sequence[Column],
     parts = [*group, b]
     staged = (df.withColumn(b, bucket)
               .repartition(*[F.col(c) for c in parts])
-              .dropDuplicates([*parts, *key]))
+              .distinct())
     local = staged.withColumn(
         "_local", F.row_number().over(Window.partitionBy(*parts).orderBy(*order)))
     sizes = local.groupBy(*parts).agg(F.max("_local").alias("_size"))
