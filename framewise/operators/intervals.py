@@ -139,13 +139,17 @@ def slice_parents(t: TraceSet, bucket_ns: int = DEFAULT_BUCKET_NS,
     runs at its start (an open slice runs to the end), ties to the lowest id.
 
     Every slice row is left-joined to the candidate parents of its time
-    bucket, and one aggregation per slice picks the parent.  Exact repeated
-    rows need no separate pass: copies of a slice fall into the same group
-    and copies of a parent give the same id.
+    bucket, and one aggregation per slice picks the parent.  A slice and all
+    its candidates share the join key (trace, track, parent depth, bucket),
+    so grouping by that key plus the slice's own columns reuses the join's
+    partitioning: no second shuffle by slice id.  Exact repeated rows need
+    no separate pass: copies of a slice agree on every grouped column and
+    copies of a parent give the same id.
     """
     rows = _slice_rows(t)
     kids = rows.select("trace_id", F.col("track_id").alias("k_track"),
                        F.col("id").alias("k_id"), F.col("depth").alias("k_depth"),
+                       (F.col("depth") - 1).alias("k_pdepth"),
                        F.col("ts").alias("k_ts"), F.col("name").alias("k_name"),
                        _bucket_of("ts", bucket_ns).alias("k_b"))
     cands = (_with_open_ends(rows)
@@ -154,15 +158,17 @@ def slice_parents(t: TraceSet, bucket_ns: int = DEFAULT_BUCKET_NS,
                      F.col("ts").alias("p_ts"), F.col("dur").alias("p_dur")))
     cands = _explode_span(cands, "p_ts", F.col("p_ts") + F.col("p_dur") - 1, bucket_ns)
     inside = ((F.col("trace_id") == F.col("p_trace")) & (F.col("k_track") == F.col("p_track"))
-              & (F.col("k_depth") - 1 == F.col("p_depth")) & (F.col("k_b") == F.col("_b"))
+              & (F.col("k_pdepth") == F.col("p_depth")) & (F.col("k_b") == F.col("_b"))
               & (F.col("p_ts") <= F.col("k_ts"))
               & (F.col("k_ts") < F.col("p_ts") + F.col("p_dur")))
     order = F.when(F.col("p_id").isNotNull(), F.struct(F.col("p_ts"), -F.col("p_id")))
-    extra = [F.first("k_name").alias("name")] if with_name else []
+    extra = [F.col("k_name").alias("name")] if with_name else []
     return (kids.join(cands, inside, "left")
-            .groupBy("trace_id", F.col("k_id").alias("id"))
-            .agg(F.first("k_depth").alias("depth"),
-                 F.max_by("p_id", order).alias("parent_id"), *extra))
+            .groupBy("trace_id", "k_track", "k_pdepth", "k_b", "k_id", "k_depth",
+                     *(["k_name"] if with_name else []))
+            .agg(F.max_by("p_id", order).alias("parent_id"))
+            .select("trace_id", F.col("k_id").alias("id"), F.col("k_depth").alias("depth"),
+                    "parent_id", *extra))
 
 
 def slice_ancestors(t: TraceSet, bucket_ns: int = DEFAULT_BUCKET_NS) -> DataFrame:
