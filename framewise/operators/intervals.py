@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from framewise.model import TraceSet
 from framewise.operators.joins import join_slices_thread
+from framewise.session import scratch_path
 
 DEFAULT_BUCKET_NS = 50_000_000  # 50 ms: a few frames or top-level slices per track
 
@@ -176,23 +177,36 @@ def slice_ancestors(t: TraceSet, bucket_ns: int = DEFAULT_BUCKET_NS) -> DataFram
 
     The root is found level by level: depth-d slices take the root of their
     parent, computed for depth d - 1, so the number of joins is the nesting
-    depth, not the number of slices.  The parent table is checkpointed once
-    (to the session's checkpoint folder) so each level reads it instead of
-    recomputing the interval join.  A broken chain gives a NULL root.
+    depth, not the number of slices.  The parent table and every level are
+    written under the session's checkpoint folder (shared storage on a
+    cluster), so each level's job reads only the previous level and the
+    parent rows of its depth: the plan stays flat however deep slices nest,
+    and a lost executor costs one level, not the whole chain.  The parent
+    table is sorted by depth within each file so the depth filter skips row
+    groups.  A broken chain gives a NULL root.
     """
-    parents = slice_parents(t, bucket_ns, with_name=True).checkpoint()
+    spark = t.slice.sparkSession
+    base = scratch_path(spark, "slice-ancestors")
+    (slice_parents(t, bucket_ns, with_name=True)
+     .sortWithinPartitions("depth")
+     .write.parquet(f"{base}/parents"))
+    parents = spark.read.parquet(f"{base}/parents")
     max_depth = parents.agg(F.max("depth")).first()[0] or 0
     cols = ["trace_id", "id", "depth", "parent_id", "root_id", "root_name"]
-    level = (parents.filter(F.col("depth") == 0)
-             .select("trace_id", "id", "depth", "parent_id", F.col("id").alias("root_id"),
-                     F.col("name").alias("root_name")))
-    result = level
-    for depth in range(1, max_depth + 1):
-        up = level.select("trace_id", F.col("id").alias("parent_id"), "root_id", "root_name")
-        level = (parents.filter(F.col("depth") == depth)
-                 .join(up, ["trace_id", "parent_id"], "left").select(*cols))
-        result = result.unionByName(level)
-    return result
+    paths = []
+    for depth in range(max_depth + 1):
+        rows = parents.filter(F.col("depth") == depth)
+        if depth == 0:
+            level = rows.select("trace_id", "id", "depth", "parent_id",
+                                F.col("id").alias("root_id"), F.col("name").alias("root_name"))
+        else:
+            up = spark.read.parquet(paths[-1]).select(
+                "trace_id", F.col("id").alias("parent_id"), "root_id", "root_name")
+            level = rows.join(up, ["trace_id", "parent_id"], "left").select(*cols)
+        path = f"{base}/level_{depth}"
+        level.write.parquet(path)
+        paths.append(path)
+    return spark.read.parquet(*paths).select(*cols)
 
 
 def samples_in_intervals(samples: DataFrame, intervals: DataFrame,

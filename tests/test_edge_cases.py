@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from framewise.functions import classify as C
 from framewise.functions import units as U
 from framewise.operators import filters as FL
-from framewise.operators.intervals import child_slices
+from framewise.operators.intervals import child_slices, slice_ancestors
 from framewise.operators.joins import match_expected_frames
 from framewise.plans import frames as FR
 from framewise.plans import slices as SL
@@ -170,6 +170,21 @@ def test_child_slice_edges(spark):
     assert not any(p == 1 and c is not None for p, c in pairs)
 
 
+def test_ancestors_across_a_missing_level(spark):
+    # Depth 2 and 3 slices on a track with no depth-1 slice: the chain breaks,
+    # so they keep a NULL root while the depth-0 slice is its own root.
+    t = make_traces(spark, slice=[
+        (T, 1, 50, 1000, 1_000_000, "top", 0),
+        (T, 2, 50, 2000, 100_000, "orphan", 2),
+        (T, 3, 50, 3000, 10_000, "below orphan", 3),
+        (T, 3, 50, 3000, 10_000, "below orphan", 3)])
+    got = sorted(rows(slice_ancestors(t).select("id", "depth", "parent_id", "root_id",
+                                                 "root_name")))
+    assert got == [(1, 0, None, 1, "top"), (2, 2, None, None, None),
+                   (3, 3, 2, None, None)]
+    assert slice_ancestors(make_traces(spark)).count() == 0
+
+
 def test_server_replies_collapse_by_start(spark):
     ms = 1_000_000
     t = make_traces(
