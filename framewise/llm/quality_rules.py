@@ -170,11 +170,12 @@ def fit_rules(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_c
               .select(F.col(id_col).alias("id"), (F.col(label_col) == 0).alias("bad"))
               .orderBy(F.xxhash64("id"), "id", "bad").limit(sample))
     joined = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(F.broadcast(chosen), "id")
-    stats = joined.select("id", "bad", text_statistics("text").alias("s"))
-    measured = stats.where(~let(F.col("s"), base_failed)).select(
-        "id", "bad", *[measure(F.col("s"), m).alias(m) for m in MEASURES])
-    rows = sorted((tuple(r) for r in measured.collect()), key=str)
-    return learn_rules([(dict(zip(MEASURES, r[2:], strict=True)), r[1]) for r in rows])
+    stats = F.col("s")
+    measured = joined.select("id", "bad", text_statistics("text").alias("s")).select(
+        "id", "bad", base_failed(stats), *[measure(stats, m).alias(m) for m in MEASURES])
+    # Failed texts are left out here: as a filter the check would move below the join, to all documents.
+    rows = sorted((tuple(r) for r in measured.collect() if not r[2]), key=str)
+    return learn_rules([(dict(zip(MEASURES, r[3:], strict=True)), r[1]) for r in rows])
 
 
 def score_quality(docs: DataFrame, rules: DecisionList, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
