@@ -34,9 +34,13 @@ class WordVocabulary:
                 ["NFC", "Replace", "Lowercase"], "BPE", ["Split", "ByteLevel"]):
             raise ValueError("only lower-casing byte-level vocabularies with word ends are supported")
         self.ids: dict[str, int] = dict(model["vocab"])
-        self.end: str = model["end_of_word_suffix"]
-        #: (left, right) -> (rank, joined symbol); a low rank merges first.
-        self.merges = {(a, b): (rank, a + b) for rank, (a, b) in enumerate(model["merges"])}
+        #: By rank: the ids of a merge's left, right and joined symbol.  A low rank merges first.
+        self.left, self.right, self.joined = (
+            [self.ids[x] for x in column] for column in zip(*((a, b, a + b) for a, b in model["merges"]), strict=True))
+        #: Rank of each pair that merges: ``ranks[left][right]``.
+        self.ranks: list[dict[int, int]] = [{} for _ in range(max(self.ids.values()) + 1)]
+        for rank, (a, b) in enumerate(zip(self.left, self.right, strict=True)):
+            self.ranks[a][b] = rank
         special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.ids |= special
         self.special = frozenset(special)
@@ -45,7 +49,9 @@ class WordVocabulary:
             self.tokens[i] = token
         self._cut = re.compile("(" + "|".join(map(re.escape, special)) + ")").split if special else None
         self._words = regex.compile(split[0]["pattern"]["Regex"]).findall
-        self._letters = byte_letters()
+        letters = byte_letters()
+        self._inner = [self.ids[x] for x in letters]
+        self._last = [self.ids[x + model["end_of_word_suffix"]] for x in letters]
 
     def chunks(self, text: str | None) -> list[str]:
         """The text cut at white space and around special strings, which come out whole.
@@ -65,7 +71,8 @@ class WordVocabulary:
 
     def words(self, chunk: str) -> list[str]:
         """The words of a chunk that is no special string, in order."""
-        return self._words(self._normal(chunk))
+        text = self._normal(chunk)
+        return [text] if text.isalpha() else self._words(text)
 
     @staticmethod
     def _normal(text: str) -> str:
@@ -74,11 +81,11 @@ class WordVocabulary:
             text = unicodedata.normalize("NFC", text).replace("Σ", "σ")
         return text.lower()
 
-    def symbols(self, word: str) -> list[str]:
-        """One symbol per UTF-8 byte, the last one marked as the word's end."""
-        letters = self._letters
-        out = [letters[b] for b in word.encode()]
-        out[-1] += self.end
+    def symbols(self, word: str) -> list[int]:
+        """The id of one symbol per UTF-8 byte, the last one marked as the word's end."""
+        data = word.encode()
+        out = [self._inner[b] for b in data]
+        out[-1] = self._last[data[-1]]
         return out
 
 

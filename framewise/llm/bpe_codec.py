@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from functools import lru_cache
-from heapq import heappop, heappush
+from heapq import heapify, heappop, heappush
 from itertools import chain
 
 import numpy as np
@@ -13,73 +13,73 @@ from pyspark.sql import functions as F
 
 from framewise.llm.bpe import WordVocabulary, vocabulary
 
+END = -1   # stands after each word; no pair holds it
+GONE = -2  # a symbol that its left neighbour has taken in
 
-def merge_words(words: list[list[str]], merges: dict) -> list[list[str]]:
-    """Merge the symbols of many words at once.
+
+def merge_words(words: list[list[int]], v: WordVocabulary) -> list[bytes]:
+    """Merge the symbols of many words at once; returns each word's ids as 32-bit integers.
 
     All words lie in one linked list.  An index maps each mergeable pair, by
     its rank, to all its positions; the lowest rank present is applied
     everywhere, and the neighbours of each merge are entered under their new
     pairs.  Words do not touch, so each sees its own pairs in rank order.
     """
-    symbols = [s for word in words for s in (*word, "")]
-    after = [*range(1, len(symbols)), -1]
+    ranks = v.ranks
+    symbols = [s for word in words for s in (*word, END)]
+    after = list(range(1, len(symbols) + 1))
     before = list(range(-1, len(symbols) - 1))
     places: dict[int, list[int]] = {}
-    pairs: dict[int, tuple] = {}
-    ranks: list[int] = []
-
-    def enter(i: int, left: str, right: str) -> int:
-        found = merges.get((left, right))
-        if not found:
-            return 1 << 60
-        rank = found[0]
+    active: list[int] = []
+
+    def enter(rank: int, i: int) -> None:
         if rank in places:
             places[rank].append(i)
         else:
-            places[rank], pairs[rank] = [i], (left, right, found[1])
-            heappush(ranks, rank)
-        return rank
-
-    for i, (left, right) in enumerate(zip(symbols, symbols[1:], strict=False)):
-        if left and right:
-            enter(i, left, right)
-    while ranks:
-        rank = heappop(ranks)
-        here = sorted(places.pop(rank))
-        left, right, joined = pairs.pop(rank)
+            places[rank] = [i]
+            heappush(active, rank)
+
+    for i, (a, b) in enumerate(zip(symbols, symbols[1:], strict=False)):
+        if a != END and b in ranks[a]:
+            enter(ranks[a][b], i)
+    while active:
+        rank = heappop(active)
+        left, right, joined = v.left[rank], v.right[rank], v.joined[rank]
+        here, follows = places.pop(rank), ranks[joined]
+        if left == right:
+            here.sort()  # in a run of equal symbols the leftmost pair goes first
         for n, i in enumerate(here):
             j = after[i]
             if symbols[i] != left or symbols[j] != right:
-                continue
+                continue  # one of the two has merged since
             h, k = before[i], after[j]
-            symbols[i], symbols[j] = joined, None
+            symbols[i], symbols[j] = joined, GONE
             after[i], before[k] = k, i
-            least = enter(i, joined, symbols[k]) if symbols[k] else rank
-            if h >= 0 and symbols[h]:
-                least = min(least, enter(h, symbols[h], joined))
-            if least < rank and n + 1 < len(here):  # a lower rank appeared: it goes first
-                places[rank], pairs[rank] = here[n + 1:], (left, right, joined)
-                heappush(ranks, rank)
+            least = rank
+            if (new := follows.get(symbols[k])) is not None:
+                enter(new, i)
+                least = new
+            if h >= 0 and symbols[h] != END and (new := ranks[symbols[h]].get(joined)) is not None:
+                enter(new, h)
+                least = min(least, new)
+            if least < rank:  # a lower rank appeared: it goes first
+                for rest in here[n + 1:]:
+                    enter(rank, rest)
                 break
-    out: list[list[str]] = []
-    word: list[str] = []
-    for s in symbols:
-        if s:
-            word.append(s)
-        elif s == "":
-            out.append(word)
-            word = []
-    return out
+    flat = np.array(symbols, np.int64)
+    flat = flat[flat != GONE]
+    ends = np.flatnonzero(flat == END)
+    data = flat.astype(np.int32).tobytes()
+    return [data[4 * a:4 * b] for a, b in zip([0, *(ends[:-1] + 1).tolist()], ends.tolist(), strict=True)] if words else []
 
 
 class Encoder:
-    """Ids of chunks of text and of their words, remembered up to ``limit`` of each."""
+    """Ids (as bytes) of chunks of text and of their words, remembered up to ``limit`` of each."""
 
-    def __init__(self, words: WordVocabulary, limit: int = 300_000):
+    def __init__(self, words: WordVocabulary, limit: int = 500_000):
         self.vocabulary, self.limit = words, limit
-        self.of_chunk: dict[str, tuple[int, ...]] = {}
-        self.of_word: dict[str, tuple[int, ...]] = {}
+        self.of_chunk: dict[str, bytes] = {}
+        self.of_word: dict[str, bytes] = {}
 
     def learn(self, chunks: list[str]) -> None:
         """Encode chunks not seen before; their new words are merged together."""
@@ -88,11 +88,11 @@ class Encoder:
         v, known = self.vocabulary, self.of_word
         cut = [() if c in v.special else v.words(c) for c in chunks]
         new = list(set(chain.from_iterable(cut)).difference(known))
-        merged = merge_words([v.symbols(w) for w in new], v.merges)
-        known.update((w, tuple(map(v.ids.__getitem__, m))) for w, m in zip(new, merged, strict=True))
+        known.update(zip(new, merge_words([v.symbols(w) for w in new], v), strict=True))
         for chunk, words in zip(chunks, cut, strict=True):
-            self.of_chunk[chunk] = ((v.ids[chunk],) if chunk in v.special else
-                                    tuple(chain.from_iterable(map(known.__getitem__, words))))
+            self.of_chunk[chunk] = (known[words[0]] if len(words) == 1 else
+                                    np.int32(v.ids[chunk]).tobytes() if chunk in v.special else
+                                    b"".join([known[w] for w in words]))
 
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts in one array, and where each text begins and ends."""
@@ -102,8 +102,8 @@ class Encoder:
         new = list(set(chain.from_iterable(cut)).difference(self.of_chunk))
         for at in range(0, len(new), 50_000):
             self.learn(new[at:at + 50_000])
-        flat = [np.fromiter(chain.from_iterable(map(self.of_chunk.__getitem__, chunks)), np.int32) for chunks in cut]
-        return np.concatenate([np.empty(0, np.int32), *flat]), np.cumsum([0, *map(len, flat)])
+        found = [b"".join(map(self.of_chunk.__getitem__, chunks)) for chunks in cut]
+        return np.frombuffer(b"".join(found), np.int32), np.cumsum([0, *map(len, found)]) // 4
 
 
 @lru_cache(maxsize=2)

@@ -11,35 +11,37 @@ from pyspark.sql import functions as F
 
 from framewise.llm.bpe import WordVocabulary, vocabulary
 
+PLACE = 40  # bits of a heap entry that hold the place in the word
 
-def count_merged(symbols: list[str], merges: dict) -> int:
+
+def count_merged(symbols: list[int], v: WordVocabulary) -> int:
     """Number of symbols left once no adjacent pair can merge.
 
     A heap gives the pair of lowest rank (leftmost on a tie), a linked list
-    its neighbours; each merge takes one symbol away.
+    its neighbours; each merge takes one symbol away.  A heap entry holds the
+    rank above the place.
     """
-    size = len(symbols)
+    size, ranks, lefts, rights = len(symbols), v.ranks, v.left, v.right
     after, before = [*range(1, size), -1], list(range(-1, size - 1))
-    heap = [(found[0], i, found[1]) for i, found in enumerate(map(merges.get, zip(symbols, symbols[1:], strict=False)))
-            if found]
+    heap = [ranks[a][b] << PLACE | i for i, (a, b) in enumerate(zip(symbols, symbols[1:], strict=False)) if b in ranks[a]]
     heapify(heap)
     while heap:
-        _, i, joined = heappop(heap)
+        entry = heappop(heap)
+        rank, i = entry >> PLACE, entry & (1 << PLACE) - 1
         j = after[i]
-        # Merged symbols are emptied, so an entry is stale unless its pair still spells the joined symbol.
-        if j < 0 or not symbols[i] or symbols[i] + symbols[j] != joined:
-            continue
-        symbols[i], symbols[j] = joined, ""
+        if symbols[i] != lefts[rank] or symbols[j] != rights[rank]:
+            continue  # one of the two has merged since
+        joined = symbols[i] = v.joined[rank]
+        symbols[j] = -1
         size -= 1
         k = after[i] = after[j]
-        after[j] = -1
         if k >= 0:
             before[k] = i
-            if found := merges.get((joined, symbols[k])):
-                heappush(heap, (found[0], i, found[1]))
+            if (new := ranks[joined].get(symbols[k])) is not None:
+                heappush(heap, new << PLACE | i)
         h = before[i]
-        if h >= 0 and (found := merges.get((symbols[h], joined))):
-            heappush(heap, (found[0], h, found[1]))
+        if h >= 0 and (new := ranks[symbols[h]].get(joined)) is not None:
+            heappush(heap, new << PLACE | h)
     return size
 
 
@@ -58,7 +60,7 @@ class Counts(dict):
         count = int(chunk in self.vocabulary.special)
         for word in () if count else self.vocabulary.words(chunk):
             if word not in self.of_word:
-                self.of_word[word] = count_merged(self.vocabulary.symbols(word), self.vocabulary.merges)
+                self.of_word[word] = count_merged(self.vocabulary.symbols(word), self.vocabulary)
             count += self.of_word[word]
         self[chunk] = count
         return count
