@@ -155,17 +155,19 @@ def _suspects(bags: list[set[str]], toxic: np.ndarray, known_clean: set[str],
     which a word that only a few copies of one text use does not.  Words that
     clean texts use are none.
     """
-    stems = {w: _stems(w) for w in set().union(*bags)}
-    seen = {bad: Counter(chain.from_iterable(set(chain.from_iterable(map(stems.__getitem__, bag)))
-                                             for bag, t in zip(bags, toxic, strict=True) if t == bad))
-            for bad in (False, True)}
+    seen: dict[bool, Counter] = {True: Counter(), False: Counter()}
+    for bag in (b for b, t in zip(bags, toxic, strict=True) if t):
+        seen[True].update({s for w in bag for s in _stems(w)})
+    frequent = {s for s, n in seen[True].items() if n >= 3}
+    for bag in (b for b, t in zip(bags, toxic, strict=True) if not t):
+        seen[False].update(frequent.intersection(s for w in bag for s in _stems(w)))
     clean, bad = max((~toxic).sum(), 1), max(toxic.sum(), 1)
     strength = {s: n * math.log((n + 0.5) / bad * clean / (seen[False][s] + 0.5))
-                for s, n in seen[True].items() if n >= 3}
+                for s in frequent if (n := seen[True][s])}
     least = max(12.0, share * max(strength.values(), default=0.0))
     out: Counter = Counter()
     for bag in (b for b, t in zip(bags, toxic, strict=True) if t):
-        ranked = sorted(((max(strength.get(s, 0.0) for s in stems[w]), w)
+        ranked = sorted(((max(strength.get(s, 0.0) for s in _stems(w)), w)
                          for w in bag - known_clean), reverse=True)
         out.update(w for power, w in ranked[:most] if power >= least)
     return out
@@ -257,7 +259,7 @@ def train(sentences: list[tuple[str, bool]], landmarks: int = 300, rounds: int =
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                 label_col: str = "toxic", clean: int = 4000, toxic: int = 2000) -> ToxicityModel:
+                 label_col: str = "toxic", clean: int = 2500, toxic: int = 1000) -> ToxicityModel:
     """Train on at most ``clean`` and ``toxic`` labelled documents, those whose ids hash lowest."""
     known = labels.where(F.col(label_col).isin(0, 1) & F.col(id_col).isNotNull()).select(
         F.col(id_col).alias("id"), (F.col(label_col) == 1).alias("bad"))
