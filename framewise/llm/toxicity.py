@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import math
+import pickle
 import re
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 from itertools import chain, combinations
 
@@ -260,14 +262,24 @@ def train(sentences: list[tuple[str, bool]], landmarks: int = 300, rounds: int =
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                  label_col: str = "toxic", clean: int = 2500, toxic: int = 1000) -> ToxicityModel:
-    """Train on at most ``clean`` and ``toxic`` labelled documents, those whose ids hash lowest."""
+    """Train on at most ``clean`` and ``toxic`` labelled documents, those whose ids hash lowest.
+
+    One task trains on this bounded sample, so the driver holds no texts.
+    """
+    prepare_workers(docs.sparkSession)
     known = labels.where(F.col(label_col).isin(0, 1) & F.col(id_col).isNotNull()).select(
         F.col(id_col).alias("id"), (F.col(label_col) == 1).alias("bad"))
     order = [F.xxhash64("id"), "id"]
     chosen = known.where("bad").orderBy(*order).limit(toxic).union(known.where("NOT bad").orderBy(*order).limit(clean))
     rows = (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where(F.col("text").isNotNull())
-            .join(F.broadcast(chosen), "id").select("id", "text", "bad").collect())
-    return train([(text, bad) for _, text, bad in sorted(rows)])
+            .join(F.broadcast(chosen), "id").select("id", "text", "bad"))
+
+    def fit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sample = sorted(row for batch in batches for row in batch.itertuples(index=False, name=None))
+        yield pd.DataFrame({"model": [pickle.dumps(train([(text, bool(bad)) for _, text, bad in sample]))]})
+
+    found = rows.repartition(1).mapInPandas(fit, "model binary").first()
+    return pickle.loads(bytes(found[0])) if found else train([])
 
 
 def toxicity(text: str, model: ToxicityModel) -> Column:
