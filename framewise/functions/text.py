@@ -43,6 +43,11 @@ def matches_package(col, package: str) -> Column:
     return _c(col).ilike(package_pattern(package))
 
 
+def utc_time(stamp: Column, layout: str) -> Column:
+    """A stamp read as UTC, whatever the session's time zone; NULL where it is no valid time."""
+    return F.try_to_timestamp(F.concat(stamp, F.lit(" +0000")), F.lit(f"{layout} xx"))
+
+
 def single_line(col) -> Column:
     """Each line feed becomes one space; other characters stay."""
     return F.translate(_c(col), "\n", " ")

@@ -395,13 +395,12 @@ def running_frame_stats(spark, root, package=None, since_ns=None):
 
 def snapshot_deltas(spark, root):
     from framewise.streaming import pipelines as P
-    from framewise.streaming.sinks import read_upserts
 
     out, ckpt, _ = _stream_paths(spark, "snapshot-deltas")
     dumps = P.dump_table_stream(spark, root)
-    deltas = P.snapshot_deltas(P.frame_stats(dumps))
-    _drain(P.start_upserts(deltas, out, ckpt, {"availableNow": True}))
-    return read_upserts(spark, out, ["device_id", "package", "captured_at", "received_at"])
+    stats = P.frame_stats(dumps)
+    _drain(P.start_append(stats, out, ckpt, {"availableNow": True}))
+    return P.snapshot_deltas(spark.read.schema(stats.schema).parquet(out))
 
 
 def latest_frame_stats(spark, root):

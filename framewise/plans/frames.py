@@ -19,7 +19,7 @@ from framewise.operators.filters import janky_condition, package_condition
 from framewise.operators.joins import (join_expected_actual, join_frames_process,
                                        process_by_track)
 from framewise.operators.ranking import global_top_k, number_rows, rank_all, top_k
-from framewise.sources.catalog import capture_time
+from framewise.sources.catalog import capture_date
 
 
 def _apply(df: DataFrame, *conds) -> DataFrame:
@@ -182,7 +182,7 @@ def jank_trend_by_day(t: TraceSet) -> DataFrame:
                     "trace_id", "id")
     per_trace = (frames.groupBy("trace_id")
                  .agg(F.count(F.lit(1)).alias("n"), F.count_if(janky_condition()).alias("j")))
-    daily = (per_trace.withColumn("capture_date", F.to_date(capture_time("trace_id")))
+    daily = (per_trace.withColumn("capture_date", capture_date("trace_id"))
              .groupBy("capture_date")
              .agg(F.count(F.lit(1)).alias("traces"), F.sum("n").alias("frames"),
                   F.sum("j").alias("janky_frames")))

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
+from framewise.functions.text import single_line
 from framewise.model import TraceSet
 from framewise.plans import frames as FR
 from framewise.plans import slices as SL
@@ -101,7 +102,7 @@ def _line(df: DataFrame) -> DataFrame:
     values = [c for c in df.columns if c not in ("trace_id", "rank")]
     text = F.concat_ws(" | ", *[F.coalesce(F.col(c).cast("string"), F.lit("NULL"))
                                 for c in values])
-    return df.select("trace_id", F.col("rank").cast("int").alias("rank"), text.alias("line"))
+    return df.select("trace_id", F.col("rank").cast("int").alias("rank"), single_line(text).alias("line"))
 
 
 def report_sections(t: TraceSet, sections: list[Section],
@@ -124,9 +125,8 @@ def combined_rows(sections) -> DataFrame:
 def _headings(spark: SparkSession, sections, notes: dict[str, list[str]]) -> DataFrame:
     rows = []
     for no, name, heading, _ in sections:
-        rows.append((no, name, None, -1, f"== {no}. {heading} ({name}) =="))
-        for i, note in enumerate(notes.get(name, [])):
-            rows.append((no, name, None, i - len(notes[name]) - 1, f"   {note}"))
+        lines = [f"== {no}. {heading} ({name}) ==", *(f"   {note}" for note in notes.get(name, []))]
+        rows += [(no, name, None, i - len(lines), line) for i, line in enumerate(lines)]
     schema = StructType(list(ROW_SCHEMA.fields))
     return spark.createDataFrame(rows, schema).select(
         "section_no", "section", "trace_id", "rank", "line")

@@ -51,6 +51,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     if not current:
         current = sc.getConf().get("spark.checkpoint.dir", None)
         if not current:
+            if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+                raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
             current = tempfile.mkdtemp(prefix="framewise-ckpt-")
         sc.setCheckpointDir(current)
         current = sc.getCheckpointDir() or current

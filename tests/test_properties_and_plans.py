@@ -135,12 +135,13 @@ def test_stream_restart_adds_no_duplicates(spark, small_root):
         out, ckpt = os.path.join(tmp, "out"), os.path.join(tmp, "ckpt")
         dumps = spark.read.parquet(os.path.join(small_root, "gfx_dumps.parquet"))
         first, second = dumps.randomSplit([0.5, 0.5], seed=11)
-        first.write.parquet(os.path.join(src, "a"))
+        table = os.path.join(src, "gfx_dumps.parquet")
+        first.write.parquet(table)
         for _ in range(2):  # the second run restarts from the checkpoint
-            stream = P.dump_table_stream(spark, src + "/*", files="*.parquet")
+            stream = P.dump_table_stream(spark, src)
             P.start_append(P.monitor(stream), out, ckpt, {"availableNow": True}).awaitTermination()
-        second.write.parquet(os.path.join(src, "b"))
-        stream = P.dump_table_stream(spark, src + "/*", files="*.parquet")
+        second.write.mode("append").parquet(table)
+        stream = P.dump_table_stream(spark, src)
         P.start_append(P.monitor(stream), out, ckpt, {"availableNow": True}).awaitTermination()
         got = spark.read.parquet(out)
         batch = jobs.live_jank_monitor(spark, small_root)
@@ -168,7 +169,6 @@ def test_top_k_limits_before_the_shuffle(spark, small_root):
 def test_late_dumps_revise_increments_across_batches(spark, small_root):
     from framewise.plans.sql import reference_sql
     from framewise.streaming import pipelines as P
-    from framewise.streaming.sinks import read_upserts
     from tests.duck import duck_rows
 
     with tempfile.TemporaryDirectory() as tmp:
@@ -176,12 +176,11 @@ def test_late_dumps_revise_increments_across_batches(spark, small_root):
         dumps = spark.read.parquet(os.path.join(small_root, "gfx_dumps.parquet"))
         ordered = dumps.withColumn("_n", F.row_number().over(Window.orderBy("received_at", "path")))
         half = ordered.count() // 2
-        for part, cond in (("a", F.col("_n") <= half), ("b", F.col("_n") > half)):
-            ordered.filter(cond).drop("_n").write.parquet(os.path.join(src, part))
-            stream = P.dump_table_stream(spark, src + "/*", files="*.parquet")
-            P.start_upserts(P.snapshot_deltas(P.frame_stats(stream)), out, ckpt,
-                            {"availableNow": True}).awaitTermination()
-        got = read_upserts(spark, out, ["device_id", "package", "captured_at", "received_at"])
+        for cond in (F.col("_n") <= half, F.col("_n") > half):
+            ordered.filter(cond).drop("_n").write.mode("append").parquet(os.path.join(src, "gfx_dumps.parquet"))
+            stream = P.dump_table_stream(spark, src)
+            P.start_append(P.frame_stats(stream), out, ckpt, {"availableNow": True}).awaitTermination()
+        got = P.snapshot_deltas(spark.read.parquet(out))
         _, want = duck_rows(small_root, reference_sql("snapshot_deltas"))
         assert_same_rows(rows(got), want, "snapshot_deltas over two batches")
 
