@@ -173,6 +173,7 @@ def fit_network(docs: DataFrame, text_col: str = "text", size: int = 1 << 16, ro
                 rate: float = 0.5) -> WindowNetwork:
     """Count words and train the network over all texts.
 
+    ``size``, the number of hash bins for words, must exceed the 128 classes.
     Each round trains on its own share of the texts, dealt by hash, so every
     text is seen once.
     """
