@@ -256,49 +256,49 @@ def slice_ancestors(spark, root):
     return IV.slice_ancestors(traces(spark, root))
 
 
-def _distinct_slices(spark, root):
-    return traces(spark, root).distinct_table("slice")
+def _distinct_slices(spark, root, column):
+    return traces(spark, root).distinct_table("slice", column)
 
 
 def classify_blocker(spark, root):
-    return _distinct_slices(spark, root).select(
+    return _distinct_slices(spark, root, "name").select(
         "trace_id", "id", "name", C.classify_blocker("name").alias("what_blocked"))
 
 
 def classify_binder_severity(spark, root):
-    return _distinct_slices(spark, root).select(
+    return _distinct_slices(spark, root, "dur").select(
         "trace_id", "id", "dur", C.classify_binder_severity("dur").alias("severity"))
 
 
 def classify_server_work(spark, root):
-    return _distinct_slices(spark, root).select(
+    return _distinct_slices(spark, root, "name").select(
         "trace_id", "id", "name", C.classify_server_work("name").alias("server_work"))
 
 
 def classify_render_wait(spark, root):
-    return _distinct_slices(spark, root).select(
+    return _distinct_slices(spark, root, "name").select(
         "trace_id", "id", "name", C.classify_render_wait("name").alias("explanation"))
 
 
 def describe_thread_state(spark, root):
-    return traces(spark, root).distinct_table("thread_state").select(
+    return traces(spark, root).distinct_table("thread_state", "state").select(
         "trace_id", "id", "state", C.describe_thread_state("state").alias("state_desc"))
 
 
 def convert_units(spark, root):
-    return _distinct_slices(spark, root).select(
+    return _distinct_slices(spark, root, "dur").select(
         "trace_id", "id", "dur", U.convert_units("dur", "ms", whole=True).alias("dur_ms_whole"),
         U.convert_units("dur", "ms").alias("dur_ms"), U.convert_units("dur", "us").alias("dur_us"))
 
 
 def format_quantity(spark, root):
-    return _distinct_slices(spark, root).select(
+    return _distinct_slices(spark, root, "dur").select(
         "trace_id", "id", "dur", U.format_quantity("dur").alias("whole_label"),
         U.format_quantity("dur", whole=False).alias("frac_label"))
 
 
 def single_line(spark, root):
-    return _distinct_slices(spark, root).select(
+    return _distinct_slices(spark, root, "name").select(
         "trace_id", "id", "name", single_line_col("name").alias("operation"))
 
 

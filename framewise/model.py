@@ -110,9 +110,12 @@ class TraceSet:
         unless the tables are known to be distinct already."""
         return df if self.distinct else dedupe(df, *key)
 
-    def distinct_table(self, name: str) -> DataFrame:
-        """One row per key of a table, repeated rows removed."""
+    def distinct_table(self, name: str, *columns: str) -> DataFrame:
+        """One row per key of a table, repeated rows removed; only the key and
+        ``columns``, if any are named, so that nothing else is shuffled."""
         df = self.tables[name]
+        if columns:
+            df = df.select("trace_id", TABLE_KEYS[name], *columns)
         if name in MAY_REPEAT:
             return self.dedupe(df, "trace_id", TABLE_KEYS[name])
         return df

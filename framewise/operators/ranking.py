@@ -56,11 +56,17 @@ def number_rows(df: DataFrame, group: Sequence[str], order: Sequence[Column],
     """Number every distinct row per group by ``order`` with no limit.
 
     ``bucket`` must not decrease along ``order`` within a group.  Repeated
-    copies are removed in the same shuffle that groups rows by bucket.
+    copies are removed in the same shuffle that groups rows by bucket.  Rows
+    whose group or bucket is NULL have no place in the order and are dropped.
     """
     b = "_bucket"
     parts = [*group, b]
-    staged = (df.withColumn(b, bucket)
+    # The join below would add these filters to one side only.  With them here
+    # both sides have equal plans, and Spark computes and shuffles the rows once.
+    placed = df.withColumn(b, bucket)
+    for c in parts:
+        placed = placed.filter(F.col(c).isNotNull())
+    staged = (placed
               .repartition(*[F.col(c) for c in parts])
               .distinct())
     local = staged.withColumn(

@@ -54,10 +54,17 @@ def _strict_frames(t: TraceSet, package: str | None = None,
                   package_condition(package, "process"))
 
 
+def _frame_times(t: TraceSet, group: str, package: str | None = None,
+                 include_stuffing: bool = False) -> DataFrame:
+    """Each distinct janky frame's ``dur`` and ``group`` column, all that totals need to shuffle."""
+    frames = _strict_frames(t, package, include_stuffing).select("trace_id", "id", group, "dur")
+    return t.dedupe(frames, "trace_id", "id")
+
+
 def jank_by_process(t: TraceSet, limit: int = 15) -> DataFrame:
     """Processes of each trace ranked by strict-jank time: janky frames,
     total and worst frame in whole ms.  Processes sharing a name merge."""
-    frames = t.dedupe(_strict_frames(t), "trace_id", "id")
+    frames = _frame_times(t, "process")
     agg = (frames.groupBy("trace_id", "process")
            .agg(F.count(F.lit(1)).alias("janky_frames"), F.sum("dur").alias("_sum"),
                 F.max("dur").alias("_max"))
@@ -72,7 +79,7 @@ def jank_by_process(t: TraceSet, limit: int = 15) -> DataFrame:
 def jank_overview(t: TraceSet, package: str | None = None, limit: int = 10) -> DataFrame:
     """Which apps drop frames and how badly: strict janky frames, worst,
     mean and total jank time as whole-ms labels, ranked by raw total."""
-    frames = t.dedupe(_strict_frames(t, package), "trace_id", "id")
+    frames = _frame_times(t, "process", package)
     agg = (frames.groupBy("trace_id", F.col("process").alias("app"))
            .agg(F.count(F.lit(1)).alias("janky_frames"), F.max("dur").alias("_max"),
                 F.avg("dur").alias("_avg"), F.sum("dur").alias("_sum")))
@@ -93,7 +100,7 @@ def jank_overview(t: TraceSet, package: str | None = None, limit: int = 10) -> D
 def jank_root_causes(t: TraceSet, package: str | None = None) -> DataFrame:
     """Janky frames (any jank) of known processes per jank type, with mean
     and worst duration labels, most frequent first."""
-    frames = t.dedupe(_strict_frames(t, package, include_stuffing=True), "trace_id", "id")
+    frames = _frame_times(t, "jank_type", package, include_stuffing=True)
     agg = (frames.groupBy("trace_id", F.col("jank_type").alias("cause"))
            .agg(F.count(F.lit(1)).alias("occurrences"), F.avg("dur").alias("_avg"),
                 F.max("dur").alias("_max"))

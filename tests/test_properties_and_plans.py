@@ -6,6 +6,7 @@ from __future__ import annotations
 import os
 import random
 import tempfile
+from datetime import date
 
 import pandas as pd
 import pytest
@@ -21,7 +22,7 @@ from framewise.plans import slices as SL
 from framewise.plans import system as SY
 from framewise.sources.traces import TraceTableError, load_traces
 from tests.conftest import assert_same_rows
-from tests.helpers import make_traces, rows
+from tests.helpers import frame, make_traces, rows
 
 
 @pytest.fixture(scope="module")
@@ -212,5 +213,47 @@ def test_store_keeps_one_copy_and_reads_back_distinct(spark, odd_root):
         for query in (FR.jank_by_type, SL.main_thread_blockers, SY.server_reply_work,
                       FR.fleet_jank_by_app):
             assert_same_rows(rows(query(stored)), rows(query(t)), query.__name__)
-        plan = FR.jank_by_type(stored)._jdf.queryExecution().executedPlan().toString()
-        assert plan.count("Exchange") <= 2
+        # Beyond picking each trace's newest delivery, two shuffles at most.
+        opening = exchanges(stored.actual_frame_timeline_slice)
+        assert exchanges(FR.jank_by_type(stored)) <= opening + 2
+
+
+def exchanges(df):
+    return df._jdf.queryExecution().executedPlan().toString().count("Exchange")
+
+
+def test_redelivery_replaces_a_trace_in_every_table(spark):
+    from framewise.sources.store import read_store_traces, store_summary, write_delivery
+
+    one, two = "a_20240301_235959", "b"
+    frames = [frame(one, 1, 5, "None"), frame(one, 1, 5, "None"), frame(two, 1, 7, "None")]
+    processes = [(one, 1, 10, "old"), (two, 1, 20, "stays")]
+    first = make_traces(spark, actual_frame_timeline_slice=frames, process=processes)
+    again = make_traces(spark, process=[(one, 1, 10, "new")])
+    broken = make_traces(spark, process=[(one, 1, 10, "stopped")])
+    broken.tables["counter"] = broken.tables["counter"].drop("trace_id")
+    day = date(2024, 3, 1)
+    with tempfile.TemporaryDirectory() as tmp:
+        write_delivery(first, tmp)
+        table = "actual_frame_timeline_slice"
+        before = [("process", one, day, 1), ("process", two, None, 1), (table, one, day, 1), (table, two, None, 1)]
+        assert_same_rows(rows(store_summary(spark, tmp)), before, "first delivery")
+        with pytest.raises(Exception, match="trace_id"):
+            write_delivery(broken, tmp)
+        assert_same_rows(rows(store_summary(spark, tmp)), before, "stopped delivery")
+        write_delivery(again, tmp)
+        assert_same_rows(rows(store_summary(spark, tmp)),
+                         [("process", one, day, 1), ("process", two, None, 1), (table, two, None, 1)], "re-delivery")
+        names = read_store_traces(spark, tmp).process.select("trace_id", "name")
+        assert_same_rows(rows(names), [(one, "new"), (two, "stays")], "names after re-delivery")
+
+
+def test_numbering_reads_its_input_once(spark, small):
+    # Each query with a column that only its largest table has.
+    for result, column in ((FR.app_janky_frames(small, "systemui"), "jank_type#"),
+                           (SY.binder_timeline(small), "depth#"),
+                           (SY.thread_states(small, 1601), "blocked_function#")):
+        result.collect()
+        final = result._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+        scans = [line for line in final.splitlines() if "FileScan" in line and column in line]
+        assert len(scans) == 1, f"{column} is read {len(scans)} times"
