@@ -105,7 +105,7 @@ def cpu_counters(t: TraceSet, name: str = "cpufreq",
     return t.dedupe(df, "trace_id", "id")
 
 
-def join_expected_actual(t: TraceSet) -> DataFrame:
+def join_expected_actual(t: TraceSet, processes: DataFrame | None = None) -> DataFrame:
     expected = t.expected_frame_timeline_slice.select(
         "trace_id", F.col("id").alias("expected_id"), "name", "upid",
         F.col("ts").alias("expected_ts"), F.col("dur").alias("expected_dur"))
@@ -113,6 +113,9 @@ def join_expected_actual(t: TraceSet) -> DataFrame:
         "trace_id", F.col("id").alias("actual_id"), "name", "upid", "track_id",
         F.col("ts").alias("actual_ts"), F.col("dur").alias("actual_dur"),
         "jank_type", "on_time_finish")
+    if processes is not None:
+        # First, so that only frames of these processes are matched.
+        actual = actual.join(processes, ["trace_id", "track_id"], "inner")
     return expected.join(actual, ["trace_id", "name", "upid"], "inner")
 
 

@@ -139,15 +139,16 @@ def app_janky_frames(t: TraceSet, package: str) -> DataFrame:
                          "present_type")
 
 
-def _pairs_with_process(t: TraceSet) -> DataFrame:
-    procs = process_by_track(t).select("trace_id", "track_id", "process")
-    return join_expected_actual(t).join(procs, ["trace_id", "track_id"], "inner")
+def _pairs_with_process(t: TraceSet, package: str | None = None) -> DataFrame:
+    procs = _apply(process_by_track(t).select("trace_id", "track_id", "process"),
+                   package_condition(package, "process"))
+    return join_expected_actual(t, procs)
 
 
 def frame_timeline(t: TraceSet, package: str, limit: int = 100) -> DataFrame:
     """An app's frames in time order, expected deadline next to actual
     duration, janky or not."""
-    pairs = _pairs_with_process(t).filter(matches_package("process", package))
+    pairs = _pairs_with_process(t, package)
     order = [F.col("expected_ts").asc(), F.col("expected_id").asc(),
              F.col("actual_id").asc()]
     top = top_k(pairs, ["trace_id"], order, limit, ["expected_id", "actual_id"])
