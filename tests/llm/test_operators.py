@@ -159,6 +159,17 @@ def test_recurring_lines_keep_their_first_document(spark, docs, empty):
     assert line_templates.drop_recurring_lines(empty).columns == empty.columns
 
 
+def kept_lines(spark, texts, **settings):
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return [r.text for r in line_templates.drop_recurring_lines(table, **settings).orderBy("doc_id").collect()]
+
+
+def test_recurring_lines_vary_in_any_place(spark):
+    line = "welcome to the page of {} who writes about travel and food from {} every single week"
+    texts = [line.format("Ann", "Rome"), line.format("Bob", "Oslo"), "you can reach Ann here", "you can reach Bob here"]
+    assert kept_lines(spark, texts) == [texts[0], "", texts[2], ""]
+
+
 def test_boundaries_have_least_padding():
     from itertools import combinations
 
