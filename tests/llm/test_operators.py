@@ -170,6 +170,15 @@ def test_recurring_lines_vary_in_any_place(spark):
     assert kept_lines(spark, texts) == [texts[0], "", texts[2], ""]
 
 
+def test_lines_with_text_of_their_own_stay(spark):
+    shared, own = " ".join(f"word{c}" for c in "abcdefghijklmnopqrstuvwxyz"), "this ending is in no other document at all"
+    texts = [f"{shared} {own}", f"{shared} {own[::-1]}", "1 2 3 4 5 6", "7 8 9 10 11 12"]
+    assert kept_lines(spark, texts) == texts
+    # Each line differs from the one before in two places, the last from the first in four: the last one stays.
+    chain = ["a b c d e f g h i j", "a b c X Y f g h i j", "a b c X Y Z W h i j"]
+    assert kept_lines(spark, chain) == [chain[0], "", chain[2]]
+
+
 def test_boundaries_have_least_padding():
     from itertools import combinations
 
