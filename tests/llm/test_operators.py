@@ -179,6 +179,11 @@ def test_lines_with_text_of_their_own_stay(spark):
     assert kept_lines(spark, chain) == [chain[0], "", chain[2]]
 
 
+def test_short_lines_go_when_many_documents_have_them(spark):
+    texts = [f"All rights reserved.\n\n{'Yes.' if i < 3 else 'No'}" for i in range(12)]
+    assert kept_lines(spark, texts, often=10) == [texts[0], "\nYes.", "\nYes.", "\nNo"] + ["\nNo"] * 8
+
+
 def test_boundaries_have_least_padding():
     from itertools import combinations
 
