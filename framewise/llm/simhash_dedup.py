@@ -100,13 +100,13 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
                          shingle: int = 3, distance: int = 2) -> DataFrame:
     """Keep the document with the smallest id of each group, with all its columns.
 
-    Repeated rows of one id count as one document.  Rows without an id stay,
+    Repeated rows of one id and text count as one document; rows that share
+    an id but not the text are judged one by one.  Rows without an id stay,
     once per text.
     """
     groups = near_duplicates(docs, id_col, text_col, shingle, distance)
-    extra = groups.where(F.col(id_col) != F.col("component_id")).select(F.col(id_col).alias("extra")).distinct()
-    rest = docs.join(extra, docs[id_col] == extra["extra"], "left_anti")
-    whole = F.struct(*[rest[c] for c in rest.columns]).alias("row")
-    same = F.when(rest[id_col].isNull(), F.xxhash64(rest[text_col])).alias("same")
-    return (rest.select(whole, rest[id_col].alias("id"), same)
-            .dropDuplicates(["id", "same"]).select("row.*"))
+    extra = groups.where(F.col(id_col) != F.col("component_id")).select(
+        F.col(id_col).alias("id"), F.col("fingerprint").alias("fp")).distinct()
+    rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), docs[id_col].alias("id"),
+                       simhash(text_col, shingle).alias("fp"), F.xxhash64(docs[text_col]).alias("same"))
+    return rows.join(extra, ["id", "fp"], "left_anti").dropDuplicates(["id", "same"]).select("row.*")

@@ -78,6 +78,13 @@ def test_simhash_groups(docs, empty):
     assert simhash_dedup.near_duplicates(empty).count() == 0
 
 
+def test_near_duplicates_with_a_shared_id_are_judged_by_text(spark):
+    one, two, three = (" ".join(f"{w}{i}" for i in range(40)) for w in ("red", "green", "blue"))
+    rows = [(1, one), (2, one), (2, two), (3, three), (3, three), (3, f"other {two[::-1]}")]
+    kept = simhash_dedup.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, kept)) == sorted({rows[0], rows[2], rows[3], rows[5]})
+
+
 def test_close_fingerprints_miss_no_pair(spark):
     rng = np.random.default_rng(0)
     base = [int(x) for x in rng.integers(1 << 63, size=20)]
