@@ -124,7 +124,8 @@ def train_round(docs: DataFrame, network: WindowNetwork, mask: int, rate: float,
                 seed: int = 5) -> WindowNetwork:
     """Train on every text of ``docs``, each task from the same start, and average by masked places.
 
-    One place in ``mask`` is masked in every text.  The driver receives one
+    One place in ``mask`` is masked in every text, each on its own, so with 1
+    every token is predicted once.  The driver receives one
     row per weight, whatever the number of tasks.
     """
     size = len(network.group)
@@ -169,13 +170,13 @@ def _learn_all(network: WindowNetwork, around: list, truth: list, rate: float, b
     return len(y)
 
 
-def fit_network(docs: DataFrame, text_col: str = "text", size: int = 1 << 16, rounds: int = 2, mask: int = 8,
+def fit_network(docs: DataFrame, text_col: str = "text", size: int = 1 << 16, rounds: int = 2, mask: int = 1,
                 rate: float = 0.5) -> WindowNetwork:
     """Count words and train the network over all texts.
 
     ``size``, the number of hash bins for words, must exceed the 128 classes.
     Each round trains on its own share of the texts, dealt by hash, so every
-    text is seen once.
+    token of every text is predicted once.
     """
     prepare_workers(docs.sparkSession)
     text = docs.select(F.col(text_col).cast("binary").alias("text"))
