@@ -18,6 +18,7 @@ from framewise.model import TraceSet
 from framewise.operators import filters as FL
 from framewise.operators import intervals as IV
 from framewise.operators import joins as J
+from framewise.plans import causes as CA
 from framewise.plans import frames as FR
 from framewise.plans import slices as SL
 from framewise.plans import system as SY
@@ -33,8 +34,8 @@ EXAMPLE_START_NS = 0
 EXAMPLE_END_NS = 1_000_000_000_000_000
 
 
-def traces(spark: SparkSession, root: str) -> TraceSet:
-    return open_traces(spark, root, validate=False)
+def traces(spark: SparkSession, root: str, *extra: str) -> TraceSet:
+    return open_traces(spark, root, validate=False, extra=extra)
 
 
 # Frames ---------------------------------------------------------------------
@@ -143,6 +144,10 @@ def binder_severity_by_app(spark, root):
 
 # System and drill-downs -----------------------------------------------------
 
+def cpu_frequency_over_time(spark, root):
+    return SY.cpu_frequency_over_time(traces(spark, root))
+
+
 def cpu_frequency_summary(spark, root):
     return SY.cpu_frequency_summary(traces(spark, root))
 
@@ -302,6 +307,24 @@ def single_line(spark, root):
         "trace_id", "id", "name", single_line_col("name").alias("operation"))
 
 
+# Causes of jank --------------------------------------------------------------
+
+def janky_frame_diagnosis(spark, root):
+    return CA.janky_frame_diagnosis(traces(spark, root))
+
+
+def janky_frame_cpus(spark, root):
+    return CA.janky_frame_cpus(traces(spark, root, "sched"))
+
+
+def binder_pairs(spark, root):
+    return CA.binder_pairs(traces(spark, root, "flow"))
+
+
+def jank_by_server(spark, root):
+    return CA.jank_by_server(traces(spark, root, "flow"))
+
+
 # Sources --------------------------------------------------------------------
 
 def load_traces(spark, root):

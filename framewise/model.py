@@ -48,6 +48,13 @@ TRACE_SCHEMAS: dict[str, StructType] = {
 
 TRACE_TABLES: tuple[str, ...] = tuple(TRACE_SCHEMAS)
 
+# Tables that only some recordings have: links between slices, and the CPU on
+# which each thread ran.  They are opened only for the questions that need them.
+OPTIONAL_SCHEMAS: dict[str, StructType] = {
+    "flow": _schema(("slice_out", L), ("slice_in", L)),
+    "sched": _schema(("id", L), ("ts", L), ("dur", L), ("cpu", I), ("utid", L)),
+}
+
 # Row key of each table within a trace (the table's first column).
 TABLE_KEYS: dict[str, str] = {
     name: schema.fields[1].name for name, schema in TRACE_SCHEMAS.items()

@@ -22,7 +22,7 @@ from framewise.session import scratch_path
 DEFAULT_BUCKET_NS = 50_000_000  # 50 ms: a few frames or top-level slices per track
 
 
-def _explode_span(df: DataFrame, start: str, end_incl, bucket_ns: int,
+def explode_span(df: DataFrame, start: str, end_incl, bucket_ns: int,
                   out: str = "_b") -> DataFrame:
     """One row per bucket that ``[start, end_incl]`` touches."""
     first = F.call_function("div", F.col(start), F.lit(bucket_ns))
@@ -30,7 +30,7 @@ def _explode_span(df: DataFrame, start: str, end_incl, bucket_ns: int,
     return df.withColumn(out, F.explode(F.sequence(first, last)))
 
 
-def _bucket_of(col: str, bucket_ns: int):
+def bucket_of(col: str, bucket_ns: int):
     return F.call_function("div", F.col(col), F.lit(bucket_ns))
 
 
@@ -48,12 +48,12 @@ def child_pairs(parents: DataFrame, children: DataFrame, longer_than_ns: int = 5
          .select("trace_id", "parent_id", "track_id",
                  (F.col("depth") + 1).alias("child_depth"),
                  F.col("ts").alias("p_ts"), F.col("dur").alias("p_dur")))
-    p = _explode_span(p, "p_ts", F.col("p_ts") + F.col("p_dur") - 1, bucket_ns)
+    p = explode_span(p, "p_ts", F.col("p_ts") + F.col("p_dur") - 1, bucket_ns)
     c = (children.filter(F.col("dur") > F.lit(longer_than_ns))
          .select("trace_id", "track_id", F.col("depth").alias("child_depth"),
                  F.col("id").alias("child_id"), F.col("name").alias("child_name"),
                  F.col("ts").alias("child_ts"), F.col("dur").alias("child_dur"))
-         .withColumn("_b", _bucket_of("child_ts", bucket_ns)))
+         .withColumn("_b", bucket_of("child_ts", bucket_ns)))
     inside = ((F.col("child_ts") > F.col("p_ts"))
               & (F.col("child_ts") < F.col("p_ts") + F.col("p_dur")))
     return (p.join(c, ["trace_id", "track_id", "child_depth", "_b"], "inner")
@@ -84,13 +84,13 @@ def child_slices(t: TraceSet, parents: DataFrame | None = None,
     # Open or empty parents cannot contain a child: one bucket is enough.
     span_end = F.when(F.col("p_dur") > 0, F.col("p_ts") + F.col("p_dur") - 1).otherwise(
         F.col("p_ts"))
-    p = _explode_span(p, "p_ts", span_end, bucket_ns)
+    p = explode_span(p, "p_ts", span_end, bucket_ns)
     c = (_slice_rows(t).filter(F.col("dur") > F.lit(longer_than_ns))
          .select(F.col("trace_id").alias("c_trace"), F.col("track_id").alias("c_track"),
                  F.col("depth").alias("c_depth"), F.col("id").alias("child_id"),
                  F.col("name").alias("child_name"), F.col("ts").alias("child_ts"),
                  F.col("dur").alias("child_dur"),
-                 _bucket_of("ts", bucket_ns).alias("c_b")))
+                 bucket_of("ts", bucket_ns).alias("c_b")))
     cond = ((F.col("trace_id") == F.col("c_trace")) & (F.col("track_id") == F.col("c_track"))
             & (F.col("child_depth") == F.col("c_depth")) & (F.col("_b") == F.col("c_b"))
             & (F.col("p_dur") > 0) & (F.col("child_ts") > F.col("p_ts"))
@@ -152,12 +152,12 @@ def slice_parents(t: TraceSet, bucket_ns: int = DEFAULT_BUCKET_NS,
                        F.col("id").alias("k_id"), F.col("depth").alias("k_depth"),
                        (F.col("depth") - 1).alias("k_pdepth"),
                        F.col("ts").alias("k_ts"), F.col("name").alias("k_name"),
-                       _bucket_of("ts", bucket_ns).alias("k_b"))
+                       bucket_of("ts", bucket_ns).alias("k_b"))
     cands = (_with_open_ends(rows)
              .select(F.col("trace_id").alias("p_trace"), F.col("track_id").alias("p_track"),
                      F.col("depth").alias("p_depth"), F.col("id").alias("p_id"),
                      F.col("ts").alias("p_ts"), F.col("dur").alias("p_dur")))
-    cands = _explode_span(cands, "p_ts", F.col("p_ts") + F.col("p_dur") - 1, bucket_ns)
+    cands = explode_span(cands, "p_ts", F.col("p_ts") + F.col("p_dur") - 1, bucket_ns)
     inside = ((F.col("trace_id") == F.col("p_trace")) & (F.col("k_track") == F.col("p_track"))
               & (F.col("k_pdepth") == F.col("p_depth")) & (F.col("k_b") == F.col("_b"))
               & (F.col("p_ts") <= F.col("k_ts"))
@@ -214,8 +214,8 @@ def samples_in_intervals(samples: DataFrame, intervals: DataFrame,
     """Samples (trace_id, ts, ...) whose ``ts`` lies in at least one
     ``[start, end)`` interval of the same trace; each sample kept once."""
     iv = intervals.select("trace_id", F.col("start").alias("_s"), F.col("end").alias("_e"))
-    iv = _explode_span(iv, "_s", F.col("_e") - 1, bucket_ns)
-    pts = samples.withColumn("_b", _bucket_of("ts", bucket_ns))
+    iv = explode_span(iv, "_s", F.col("_e") - 1, bucket_ns)
+    pts = samples.withColumn("_b", bucket_of("ts", bucket_ns))
     cond = ((pts["trace_id"] == iv["trace_id"]) & (pts["_b"] == iv["_b"])
             & (pts["ts"] >= iv["_s"]) & (pts["ts"] < iv["_e"]))
     return pts.join(iv, cond, "left_semi").drop("_b")
@@ -232,8 +232,8 @@ def overlap_pairs(left: DataFrame, right: DataFrame, on: list[str],
     exactly once.  Returns every left row at least once, with ``overlap_ns``
     (NULL, like the right columns, when nothing overlaps in that bucket).
     """
-    lx = _explode_span(left, "l_ts", F.col("l_ts") + F.col("l_dur") - 1, bucket_ns)
-    rx = _explode_span(right, "r_ts", F.col("r_ts") + F.col("r_dur") - 1, bucket_ns, "_rb")
+    lx = explode_span(left, "l_ts", F.col("l_ts") + F.col("l_dur") - 1, bucket_ns)
+    rx = explode_span(right, "r_ts", F.col("r_ts") + F.col("r_dur") - 1, bucket_ns, "_rb")
     renamed = {k: f"_r_{k}" for k in on}
     for k, v in renamed.items():
         rx = rx.withColumnRenamed(k, v)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from framewise.functions.classify import (classify_blocker, classify_server_work,
                                           describe_thread_state)
 from framewise.functions.text import matches_package
-from framewise.functions.units import (frac_ms_label, mhz_whole, ms_frac, ms_whole,
+from framewise.functions.units import (KHZ_PER_MHZ, frac_ms_label, mhz_whole, ms_frac, ms_whole,
                                        us_frac, whole_label)
 from framewise.model import TraceSet
 from framewise.operators.filters import janky_condition, time_range_condition
@@ -18,6 +18,7 @@ from framewise.operators.intervals import (first_child, frame_blockers, overlap_
 from framewise.operators.joins import (join_cpu_counters, join_frames_process,
                                        join_slices_thread, resolve_entity)
 from framewise.operators.ranking import number_rows, rank_all, top_k
+from framewise.operators.timelines import held_values
 
 MS = 1_000_000
 SECOND = 1_000_000_000
@@ -57,6 +58,22 @@ def cpu_frequency_summary(t: TraceSet, name: str = "cpufreq") -> DataFrame:
                          "min_freq_value", "max_freq_value", "avg_freq_value", "rank")
 
 
+def cpu_frequency_over_time(t: TraceSet, name: str = "cpufreq") -> DataFrame:
+    """Per trace and CPU, the mean frequency in MHz weighted by time.
+
+    A sample's value holds until the next sample, the last one's for no time;
+    ``covered_ns`` is the time between the first and the last.  A CPU that
+    changes speed often while busy is sampled most then, so the plain mean of
+    its samples (``cpu_frequency_summary``) misleads about throttling.
+    """
+    held = held_values(join_cpu_counters(t, name), ["trace_id", "cpu"])
+    ns = F.coalesce(F.col("until") - F.col("ts"), F.lit(0))
+    return (held.groupBy("trace_id", "cpu")
+            .agg((F.max("ts") - F.min("ts")).alias("covered_ns"), F.sum(F.col("value") * ns).alias("_sum"))
+            .select("trace_id", "cpu", "covered_ns",
+                    F.try_divide("_sum", F.col("covered_ns") * F.lit(float(KHZ_PER_MHZ))).alias("avg_mhz")))
+
+
 def server_replies(t: TraceSet, server: str = "system_server",
                    longer_than_ns: int = 3 * MS) -> DataFrame:
     """Slow binder replies of the server process, one per start time.

@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from framewise.model import TABLE_KEYS, TRACE_SCHEMAS, TRACE_TABLES, TraceSet
+from framewise.model import (OPTIONAL_SCHEMAS, TABLE_KEYS, TRACE_SCHEMAS, TRACE_TABLES,
+                             TraceSet)
 
 FORMAT_EXTENSIONS = {"parquet": "parquet", "csv": "csv", "json": "json"}
 
@@ -59,7 +60,7 @@ def export_traces(t: TraceSet, root: str, fmt: str = "parquet") -> None:
 
 
 def _check_columns(spark: SparkSession, name: str, path: str, fmt: str) -> None:
-    declared = [f.name for f in TRACE_SCHEMAS[name].fields]
+    declared = (TRACE_SCHEMAS | OPTIONAL_SCHEMAS)[name].fieldNames()
     try:
         found = _reader(spark, fmt).load(path).columns if fmt != "csv" else \
             _reader(spark, fmt).option("inferSchema", "false").load(path).columns
@@ -71,20 +72,22 @@ def _check_columns(spark: SparkSession, name: str, path: str, fmt: str) -> None:
 
 
 def load_traces(spark: SparkSession, root: str, fmt: str = "parquet",
-                validate: bool = True) -> TraceSet:
+                validate: bool = True, extra: tuple[str, ...] = ()) -> TraceSet:
     """Open the ten trace tables stored as ``<root>/<table>.<ext>``.
 
     ``fmt`` is ``parquet``, ``csv`` or ``json``.  Tables are returned as read
-    (lazily), with the declared column types.
+    (lazily), with the declared column types.  ``extra`` names further tables
+    to open: ``flow`` (links between slices) and ``sched`` (CPU runs).
     """
     if fmt not in FORMAT_EXTENSIONS:
         raise ValueError(f"unsupported format {fmt!r}")
     tables = {}
-    for name in TRACE_TABLES:
+    schemas = TRACE_SCHEMAS | {name: OPTIONAL_SCHEMAS[name] for name in extra}
+    for name, schema in schemas.items():
         path = table_path(root, name, fmt)
         if validate:
             _check_columns(spark, name, path, fmt)
-        tables[name] = _reader(spark, fmt, TRACE_SCHEMAS[name]).load(path)
+        tables[name] = _reader(spark, fmt, schema).load(path)
     return TraceSet(tables, source=root)
 
 

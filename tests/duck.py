@@ -6,13 +6,13 @@ import os
 
 import duckdb
 
-from framewise.model import TRACE_TABLES
+from framewise.model import OPTIONAL_SCHEMAS, TRACE_TABLES
 
 
 def duck_rows(root: str, sql: str):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in (*TRACE_TABLES, "gfx_dumps"):
+    for name in (*TRACE_TABLES, *OPTIONAL_SCHEMAS, "gfx_dumps"):
         path = os.path.join(root, f"{name}.parquet")
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     rel = con.execute(sql)

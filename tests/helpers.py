@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from framewise.model import TRACE_SCHEMAS, TraceSet
+from framewise.model import OPTIONAL_SCHEMAS, TRACE_SCHEMAS, TraceSet
 
 
 def make_traces(spark, **tables) -> TraceSet:
     """A TraceSet whose tables hold the given rows (tuples in schema order,
     trace_id first); unnamed tables are empty."""
     out = {}
-    for name, schema in TRACE_SCHEMAS.items():
+    for name, schema in (TRACE_SCHEMAS | OPTIONAL_SCHEMAS).items():
         rows = tables.get(name, [])
         out[name] = spark.createDataFrame(rows, schema)
     return TraceSet(out)
