@@ -14,13 +14,15 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from framewise.llm import (bpe_codec, importance_resampling, lattice_dedup, line_templates, masked_lm, packing,
+from framewise.llm import (bpe_codec, importance_resampling, language_id, lattice_dedup, line_templates, masked_lm, packing,
                            quality_rules, simhash_dedup, token_counts, toxicity)
 from framewise.llm.common import prepare_workers
 from framewise.llm.expressions import words_of
 
 #: Share of documents, told by a hash of the id, that no toxicity model learns from.
 HELD_OUT = "crc32(CAST(CAST(doc_id AS STRING) AS BINARY)) % 3 = 1"
+#: The same for languages.
+LANGUAGE_HELD_OUT = "crc32(CAST(CAST(doc_id AS STRING) AS BINARY)) % 4 = 2"
 CONTEXT = 2048
 
 
@@ -109,3 +111,11 @@ def strip_recurring_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the lines that earlier documents have, and how many those are."""
     docs = table(spark, folder, "documents").select("doc_id", "text")
     return line_templates.drop_recurring_lines(docs, dropped_col="n_dropped_lines")
+
+
+def identify_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document, and whether it was held out of training."""
+    docs = table(spark, folder, "documents").withColumn("held_out", F.expr(LANGUAGE_HELD_OUT))
+    network = language_id.fit_languages(docs.where("NOT held_out"))
+    return docs.select("doc_id", "held_out", language_id.language("text", network).alias("l")).select(
+        "doc_id", "held_out", F.col("l.lang").alias("lang_pred"), F.col("l.score").alias("score"))
