@@ -461,5 +461,26 @@ def store_traces(spark, root, store=None):
     return store_of(traces(spark, root), store or scratch_path(spark, "trace-store"))
 
 
+def compact_store(spark, root, store=None):
+    """Rewrite a store.  Without one, a new store that took the same delivery twice."""
+    from framewise.session import scratch_path
+    from framewise.sources import store as S
+
+    if store is None:
+        store = scratch_path(spark, "trace-store")
+        for _ in range(2):
+            S.write_delivery(traces(spark, root), store)
+    S.compact_store(spark, store)
+    S.remove_retired(spark, store)
+    return S.store_by_day(spark, store)
+
+
+def refresh_fleet_report(spark, root, store=None):
+    from framewise.session import scratch_path
+    from framewise.sources.fleet_report import refresh_fleet_report as refresh
+
+    return refresh(traces(spark, root), store or scratch_path(spark, "trace-store"))
+
+
 __all__ = [name for name in dir() if not name.startswith("_")
            and name not in {"DataFrame", "SparkSession", "F", "annotations"}]

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from framewise.functions.text import matches_package
 from framewise.functions.units import ms_frac, ms_whole, ms_whole_of_double, whole_label
@@ -160,29 +161,43 @@ def frame_timeline(t: TraceSet, package: str, limit: int = 100) -> DataFrame:
                       "on_time_finish")
 
 
-def fleet_jank_by_app(t: TraceSet) -> DataFrame:
-    """Apps across all traces: traces, frames, strictly janky frames, their
-    share, total and worst jank time in whole ms.  Built from per-trace
-    partial results, so it equals the merge of any split of the traces."""
+FRAME_TOTALS_SCHEMA = StructType([
+    StructField("trace_id", StringType()), StructField("process", StringType()),
+    *[StructField(name, LongType()) for name in ("frames", "janky", "jank_ns", "worst_ns")]])
+
+
+def trace_frame_totals(t: TraceSet) -> DataFrame:
+    """Frames per trace and process name, how many are strictly janky, and the
+    total and longest duration of those (NULL if none).  All fleet results about
+    janky frames add up from these few rows."""
     frames = t.dedupe(join_frames_process(t).select("trace_id", "id", "process", "dur",
                                                   "jank_type"), "trace_id", "id")
-    strict = janky_condition()
-    per_trace = (frames.groupBy("process", "trace_id")
-                 .agg(F.count(F.lit(1)).alias("n"),
-                      F.count_if(strict).alias("j"),
-                      F.sum(F.when(strict, F.col("dur"))).alias("s"),
-                      F.max(F.when(strict, F.col("dur"))).alias("m")))
-    fleet = (per_trace.groupBy("process")
-             .agg(F.count(F.lit(1)).alias("traces"), F.sum("n").alias("total_frames"),
-                  F.sum("j").alias("janky_frames"), F.sum("s").alias("_sum"),
-                  F.max("m").alias("_max")))
+    janky_ns = F.when(janky_condition(), F.col("dur"))
+    return (frames.groupBy("trace_id", "process")
+            .agg(F.count(F.lit(1)).alias("frames"), F.count_if(janky_condition()).alias("janky"),
+                 F.sum(janky_ns).alias("jank_ns"), F.max(janky_ns).alias("worst_ns")))
+
+
+def fleet_totals(totals: DataFrame, *by: str) -> DataFrame:
+    """Add up the totals of traces: how many traces and frames, strictly janky
+    frames and their share, total and worst jank time in whole ms."""
+    fleet = totals.groupBy(*by).agg(
+        F.count(F.lit(1)).alias("traces"), F.sum("frames").alias("total_frames"),
+        F.sum("janky").alias("janky_frames"), F.sum("jank_ns").alias("_sum"), F.max("worst_ns").alias("_max"))
     return fleet.select(
-        "process", "traces", "total_frames", "janky_frames",
+        *by, "traces", "total_frames", "janky_frames",
         (F.lit(100.0) * F.col("janky_frames") / F.col("total_frames")).alias("janky_pct"),
         ms_whole(F.coalesce(F.col("_sum"), F.lit(0).cast("long"))).alias("total_jank_ms"),
         ms_whole("_max").alias("worst_frame_ms"))
 
 
+def fleet_jank_by_app(t: TraceSet) -> DataFrame:
+    """Apps across all traces: traces, frames, strictly janky frames, their
+    share, total and worst jank time in whole ms.  Built from per-trace
+    partial results, so it equals the merge of any split of the traces."""
+    return fleet_totals(trace_frame_totals(t), "process")
+
+
 def jank_trend_by_day(t: TraceSet) -> DataFrame:
     """Fleet strict-jank rate per capture day (from the trace id's stamp);
     traces without a valid stamp form one NULL day."""
