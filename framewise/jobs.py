@@ -355,16 +355,26 @@ __all__ = [name for name in dir() if not name.startswith("_")
 
 # Streaming ------------------------------------------------------------------
 #
-# Each job drains the stream present under ``root`` with an availableNow
-# trigger into checkpointed outputs below the session's checkpoint folder,
-# then returns the output as a batch DataFrame.  Running the same pipelines
-# with the default 2-second trigger serves live data.
+# Each job takes what has arrived under ``root`` since it last ran with the same
+# folder ``at``, which holds its output and checkpoint, and returns the whole
+# output so far as a batch DataFrame.  Without ``at``, it starts over in a new
+# folder below the session's checkpoint folder.  Dumps come as the table
+# ``gfx_dumps``, or with ``files`` as the text files that collectors drop under
+# ``gfxdumps/``.  Run the pipelines with a trigger of some seconds to serve live data.
 
-def _stream_paths(spark, name):
+ONCE = {"availableNow": True}
+
+
+def _dumps(spark, root, files):
+    from framewise.streaming import pipelines as P
+
+    return P.dump_file_stream(spark, root) if files else P.dump_table_stream(spark, root)
+
+
+def _folder(spark, name, at):
     from framewise.session import scratch_path
 
-    base = scratch_path(spark, name)
-    return f"{base}/out", f"{base}/checkpoint", base
+    return (at or scratch_path(spark, name)).rstrip("/")
 
 
 def _drain(query):
@@ -373,69 +383,73 @@ def _drain(query):
     run_available(query)
 
 
-def read_snapshots(spark, root, package=None):
+def _append(spark, stream, base, name="out"):
+    """Append what has arrived to one output of a job and return all of it."""
     from framewise.streaming import pipelines as P
 
-    out, ckpt, base = _stream_paths(spark, "snapshots")
-    dumps = P.dump_table_stream(spark, root)
-    once = {"availableNow": True}
-    _drain(P.start_append(P.snapshots(dumps, package), out, ckpt, once))
-    _drain(P.start_append(P.rejected(dumps), f"{base}/rejected", f"{base}/rejected_ckpt", once))
-    return spark.read.parquet(out)
+    _drain(P.start_append(stream, f"{base}/{name}", f"{base}/{name}_checkpoint", ONCE))
+    return spark.read.schema(stream.schema).parquet(f"{base}/{name}")
 
 
-def parse_frame_stats(spark, root, package=None):
+def read_snapshots(spark, root, package=None, files=False, at=None):
+    """Valid dumps; those whose path does not fit go to ``rejected`` below ``at``."""
     from framewise.streaming import pipelines as P
 
-    out, ckpt, _ = _stream_paths(spark, "frame-stats")
-    dumps = P.dump_table_stream(spark, root)
-    _drain(P.start_append(P.frame_stats(dumps, package), out, ckpt, {"availableNow": True}))
-    return spark.read.parquet(out)
+    base, dumps = _folder(spark, "snapshots", at), _dumps(spark, root, files)
+    _append(spark, P.rejected(dumps), base, "rejected")
+    return _append(spark, P.snapshots(dumps, package), base)
 
 
-def live_jank_monitor(spark, root, package=None):
+def parse_frame_stats(spark, root, package=None, files=False, at=None):
     from framewise.streaming import pipelines as P
 
-    out, ckpt, _ = _stream_paths(spark, "monitor")
-    dumps = P.dump_table_stream(spark, root)
-    _drain(P.start_append(P.monitor(dumps, package), out, ckpt, {"availableNow": True}))
-    return spark.read.parquet(out)
+    return _append(spark, P.frame_stats(_dumps(spark, root, files), package), _folder(spark, "frame-stats", at))
 
 
-def running_frame_stats(spark, root, package=None, since_ns=None):
+def live_jank_monitor(spark, root, package=None, files=False, at=None):
     from framewise.streaming import pipelines as P
-    from framewise.streaming.sinks import read_upserts
 
-    out, ckpt, _ = _stream_paths(spark, "running-frame-stats")
-    t = traces(spark, root)
+    return _append(spark, P.monitor(_dumps(spark, root, files), package), _folder(spark, "monitor", at))
+
+
+def live_fleet_jank(spark, root, window_minutes=5, files=False, at=None):
+    """New and janky frames per app and window; dumps whose path does not fit go to ``rejected``."""
+    from framewise.streaming import pipelines as P
+    from framewise.streaming.sinks import read_summaries
+
+    base, dumps = _folder(spark, "fleet-jank", at), _dumps(spark, root, files)
+    _append(spark, P.rejected(dumps), base, "rejected")
+    _drain(P.start_fleet_jank(dumps, f"{base}/out", f"{base}/out_checkpoint", window_minutes, ONCE))
+    return P.fleet_jank(read_summaries(spark, f"{base}/out", P.DUMP_HOUR), window_minutes)
+
+
+def running_frame_stats(spark, root, package=None, since_ns=None, at=None):
+    from framewise.streaming import pipelines as P
+    from framewise.streaming.sinks import read_summaries
+
+    base, t = _folder(spark, "running-frame-stats", at), traces(spark, root)
     processes = t.dedupe(J.process_by_track(t).select("trace_id", "track_id", "process"),
                        "trace_id", "track_id")
-    frames = P.frame_stream(spark, root)
-    stats = P.running_frame_stats(frames, processes, package, since_ns)
-    _drain(P.start_upserts(stats, out, ckpt, {"availableNow": True}))
-    return read_upserts(spark, out, ["trace_id", "process"])
+    _drain(P.start_running_frame_stats(P.frame_stream(spark, root), processes, f"{base}/out",
+                                       f"{base}/out_checkpoint", package, since_ns, ONCE))
+    return read_summaries(spark, f"{base}/out", ["trace_id", "process"])
 
 
-def snapshot_deltas(spark, root):
+def snapshot_deltas(spark, root, files=False, at=None):
     from framewise.streaming import pipelines as P
 
-    out, ckpt, _ = _stream_paths(spark, "snapshot-deltas")
-    dumps = P.dump_table_stream(spark, root)
-    stats = P.frame_stats(dumps)
-    _drain(P.start_append(stats, out, ckpt, {"availableNow": True}))
-    return P.snapshot_deltas(spark.read.schema(stats.schema).parquet(out))
+    return P.snapshot_deltas(_append(spark, P.frame_stats(_dumps(spark, root, files)),
+                                     _folder(spark, "snapshot-deltas", at)))
 
 
-def latest_frame_stats(spark, root):
+def latest_frame_stats(spark, root, files=False, at=None):
     from framewise.streaming import pipelines as P
     from framewise.streaming.sinks import read_upserts
 
-    out, ckpt, _ = _stream_paths(spark, "latest-frame-stats")
-    dumps = P.dump_table_stream(spark, root)
-    _drain(P.start_upserts(P.latest_stats(P.frame_stats(dumps)), out, ckpt,
-                           {"availableNow": True}))
-    return read_upserts(spark, out, ["device_id", "package"])
-
+    base = _folder(spark, "latest-frame-stats", at)
+    _drain(P.start_upserts(P.latest_stats(P.frame_stats(_dumps(spark, root, files))), f"{base}/out",
+                           f"{base}/out_checkpoint", ONCE))
+    return read_upserts(spark, f"{base}/out", ["device_id", "package"])
 
 
 # Reports and the fleet store ------------------------------------------------

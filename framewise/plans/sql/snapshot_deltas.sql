@@ -22,10 +22,10 @@ o AS (
   SELECT *, lag(total_frames) OVER w AS pt, lag(janky_frames) OVER w AS pj, row_number() OVER w AS k
   FROM parsed WINDOW w AS (PARTITION BY device_id, package ORDER BY captured_at, received_at))
 SELECT device_id, package, captured_at, received_at,
-  CASE WHEN k = 1 THEN total_frames
-       WHEN total_frames IS NULL OR janky_frames IS NULL OR pt IS NULL OR pj IS NULL THEN NULL
+  CASE WHEN total_frames IS NULL OR janky_frames IS NULL THEN NULL WHEN k = 1 THEN total_frames
+       WHEN pt IS NULL OR pj IS NULL THEN NULL
        WHEN total_frames < pt OR janky_frames < pj THEN total_frames ELSE total_frames - pt END AS new_frames,
-  CASE WHEN k = 1 THEN janky_frames
-       WHEN total_frames IS NULL OR janky_frames IS NULL OR pt IS NULL OR pj IS NULL THEN NULL
+  CASE WHEN total_frames IS NULL OR janky_frames IS NULL THEN NULL WHEN k = 1 THEN janky_frames
+       WHEN pt IS NULL OR pj IS NULL THEN NULL
        WHEN total_frames < pt OR janky_frames < pj THEN janky_frames ELSE janky_frames - pj END AS new_janky
 FROM o
