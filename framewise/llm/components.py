@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from framewise.llm.common import written
+from framewise.llm.common import discard, written
 
 
 def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
@@ -25,7 +25,8 @@ def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     seen = None
     while (mark := _mark(now)) != seen:
         seen = mark
-        now = written(_small_star(_large_star(now)), "edges")
+        before, now = now, written(_small_star(_large_star(now)), "edges")
+        discard(before)
     return now.select(F.col("u").alias("node"), F.col("v").alias("component"))
 
 

@@ -11,7 +11,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from framewise.llm.common import prepare_workers, written
+from framewise.llm.common import discard, prepare_workers, written
 from framewise.llm.components import connected_components
 
 
@@ -74,6 +74,16 @@ def close_fingerprints(prints: DataFrame, distance: int = 2, blocks: int = 6) ->
     return a.join(b, ["mask", "key"]).where((F.col("a") < F.col("b")) & near).select("a", "b").distinct()
 
 
+def _groups(prints: DataFrame, distance: int, blocks: int) -> DataFrame:
+    """``prints`` (id, fp and more) with ``component_id``, the smallest id in each row's group."""
+    classes = prints.groupBy("fp").agg(F.min("id").alias("least"))
+    roots = connected_components(close_fingerprints(classes.select("fp"), distance, blocks), "a", "b")
+    named = classes.join(roots, classes.fp == roots.node, "left").select(
+        "fp", "least", F.coalesce("component", "fp").alias("root"))
+    groups = named.groupBy("root").agg(F.min("least").alias("component_id"))
+    return prints.join(named.join(groups, "root").select("fp", "component_id"), "fp")
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     shingle: int = 3, distance: int = 2, blocks: int = 6) -> DataFrame:
     """Group documents whose fingerprints are linked by steps of at most ``distance`` bits.
@@ -86,27 +96,23 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     prepare_workers(docs.sparkSession)
     prints = written(docs.select(F.col(id_col).alias("id"), simhash(text_col, shingle).alias("fp")), "prints")
-    classes = prints.groupBy("fp").agg(F.min("id").alias("least"))
-    roots = connected_components(close_fingerprints(classes.select("fp"), distance, blocks), "a", "b")
-    named = classes.join(roots, classes.fp == roots.node, "left").select(
-        "fp", "least", F.coalesce("component", "fp").alias("root"))
-    groups = named.groupBy("root").agg(F.min("least").alias("component_id"))
-    of_print = named.join(groups, "root").select("fp", "component_id")
-    return prints.join(of_print, "fp").select(F.col("id").alias(id_col), F.col("fp").alias("fingerprint"),
-                                              "component_id")
+    return _groups(prints, distance, blocks).select(F.col("id").alias(id_col), F.col("fp").alias("fingerprint"),
+                                                    "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                         shingle: int = 3, distance: int = 2) -> DataFrame:
+                         shingle: int = 3, distance: int = 2, blocks: int = 6) -> DataFrame:
     """Keep the document with the smallest id of each group, with all its columns.
 
     Repeated rows of one id and text count as one document; rows that share
     an id but not the text are judged one by one.  Rows without an id stay,
     once per text.
     """
-    groups = near_duplicates(docs, id_col, text_col, shingle, distance)
-    extra = groups.where(F.col(id_col) != F.col("component_id")).select(
-        F.col(id_col).alias("id"), F.col("fingerprint").alias("fp")).distinct()
-    rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), docs[id_col].alias("id"),
-                       simhash(text_col, shingle).alias("fp"), F.xxhash64(docs[text_col]).alias("same"))
-    return rows.join(extra, ["id", "fp"], "left_anti").dropDuplicates(["id", "same"]).select("row.*")
+    prepare_workers(docs.sparkSession)
+    same = F.xxhash64(docs[text_col]).alias("same")
+    prints = written(docs.select(docs[id_col].alias("id"), same, simhash(text_col, shingle).alias("fp")), "prints")
+    extra = written(_groups(prints, distance, blocks).where("id <> component_id").select("id", "same").distinct(),
+                    "near-copies")
+    discard(prints)
+    rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), docs[id_col].alias("id"), same)
+    return rows.join(extra, ["id", "same"], "left_anti").dropDuplicates(["id", "same"]).select("row.*")

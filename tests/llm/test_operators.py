@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from framewise.llm import (bpe_codec, importance_resampling, lattice_dedup, line_templates, masked_lm, packing,
                            quality_rules, simhash_dedup, token_counts, toxicity)
-from framewise.llm.common import prepare_workers
+from framewise.llm.common import prepare_workers, written
 from framewise.llm.components import connected_components
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -186,6 +186,32 @@ def test_lines_with_text_of_their_own_stay(spark):
     assert kept_lines(spark, chain) == [chain[0], "", chain[2]]
 
 
+def test_many_similar_lines_take_as_many_passes_as_few(spark, monkeypatch):
+    passes = []
+    monkeypatch.setattr(line_templates, "written", lambda df, name: passes.append(name) or written(df, name))
+    for similar in (2, 50):
+        lines = [f"this log line names worker {'x' * i} and nothing else at all" for i in range(similar + 1)]
+        own = "\n".join(lines[1:])
+        assert kept_lines(spark, [own, lines[0], own, "another text"]) == [own, "", "", "another text"]
+    assert passes[:len(passes) // 2] == passes[len(passes) // 2:]
+
+
+def test_rows_that_share_an_id_lose_only_lines_of_their_own(spark):
+    copied = "a line of text that two documents have"
+    rows = [(1, copied), (2, f"{copied}\nmine"), (2, "first line that nobody else has here\nother")]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted(r.text for r in line_templates.drop_recurring_lines(table).collect()) == sorted(
+        [copied, "mine", rows[2][1]])
+
+
+def test_words_end_only_at_ascii_white_space(spark):
+    from framewise.llm.expressions import words_of
+
+    texts = ["a b \x85", "a b \u2029", "a b \u2028", " a b\n", "\na b \r\n", "a \n b"]
+    got = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string").select("i", words_of(F.col("t")).alias("w"))
+    assert {r.i: r.w for r in got.collect()} == {i: WORD.findall(t) for i, t in enumerate(texts)}
+
+
 def test_short_lines_go_when_many_documents_have_them(spark):
     texts = [f"All rights reserved.\n\n{'Yes.' if i < 3 else 'No'}" for i in range(12)]
     assert kept_lines(spark, texts, often=10) == [texts[0], "\nYes.", "\nYes.", "\nNo"] + ["\nNo"] * 8
