@@ -475,15 +475,10 @@ def store_traces(spark, root, store=None):
     return store_of(traces(spark, root), store or scratch_path(spark, "trace-store"))
 
 
-def compact_store(spark, root, store=None):
-    """Rewrite a store.  Without one, a new store that took the same delivery twice."""
-    from framewise.session import scratch_path
+def compact_store(spark, store):
+    """Rewrite a store in place, and count what it then holds per table and day."""
     from framewise.sources import store as S
 
-    if store is None:
-        store = scratch_path(spark, "trace-store")
-        for _ in range(2):
-            S.write_delivery(traces(spark, root), store)
     S.compact_store(spark, store)
     S.remove_retired(spark, store)
     return S.store_by_day(spark, store)
