@@ -190,7 +190,7 @@ def test_many_similar_lines_take_as_many_passes_as_few(spark, monkeypatch):
     passes = []
     monkeypatch.setattr(line_templates, "written", lambda df, name: passes.append(name) or written(df, name))
     for similar in (2, 50):
-        lines = [f"this log line names worker {'x' * i} and nothing else at all" for i in range(similar + 1)]
+        lines = [f"this log line names worker {'x' * (i + 1)} and nothing else at all" for i in range(similar + 1)]
         own = "\n".join(lines[1:])
         assert kept_lines(spark, [own, lines[0], own, "another text"]) == [own, "", "", "another text"]
     assert passes[:len(passes) // 2] == passes[len(passes) // 2:]
