@@ -111,6 +111,16 @@ def _encoder(tokenizer: str) -> Encoder:
     return Encoder(vocabulary(tokenizer))
 
 
+def _encode(texts: pa.Array, tokenizer: str) -> pa.Array:
+    flat, ends = _encoder(tokenizer).encode(texts.to_pylist())
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat, pa.int32()))
+
+
+def _decode(lists: pa.Array, tokenizer: str) -> pa.Array:
+    tokens = vocabulary(tokenizer).tokens
+    return pa.array([" ".join(map(tokens.__getitem__, x or ())) for x in lists.to_pylist()], pa.string())
+
+
 def encode(text: str, tokenizer: str) -> Column:
     """Token ids (array<int>) of the text column named ``text``; none for null or empty texts.
 
@@ -119,8 +129,7 @@ def encode(text: str, tokenizer: str) -> Column:
 
     @F.arrow_udf("array<int>")
     def ids(texts: pa.Array) -> pa.Array:
-        flat, ends = _encoder(tokenizer).encode(texts.to_pylist())
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat, pa.int32()))
+        return _encode(texts, tokenizer)
 
     return ids(F.col(text))
 
@@ -130,7 +139,21 @@ def decode(ids: Column, tokenizer: str) -> Column:
 
     @F.arrow_udf("string")
     def text(lists: pa.Array) -> pa.Array:
-        tokens = vocabulary(tokenizer).tokens
-        return pa.array([" ".join(map(tokens.__getitem__, x or ())) for x in lists.to_pylist()], pa.string())
+        return _decode(lists, tokenizer)
 
     return text(ids)
+
+
+def round_trip(text: str, tokenizer: str) -> Column:
+    """Struct of the text column's token ``ids`` and the ``text`` decoded from them.
+
+    Spark would run an encoding function again for every function applied to its
+    result; here each text is encoded once.
+    """
+
+    @F.arrow_udf("struct<ids:array<int>,text:string>")
+    def both(texts: pa.Array) -> pa.Array:
+        ids = _encode(texts, tokenizer)
+        return pa.StructArray.from_arrays([ids, _decode(ids, tokenizer)], ["ids", "text"])
+
+    return both(F.col(text))

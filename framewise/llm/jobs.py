@@ -85,10 +85,8 @@ def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
 def round_trip_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Token count of every document, with digests of its ids and of the text decoded from them."""
     prepare_workers(spark)
-    vocabulary = tokenizer()
-    encoded = table(spark, folder, "documents").select("doc_id", bpe_codec.encode("text", vocabulary).alias("ids"))
-    decoded = encoded.select("doc_id", "ids", bpe_codec.decode(F.col("ids"), vocabulary).alias("decoded"))
-    return decoded.select(
+    coded = table(spark, folder, "documents").select("doc_id", bpe_codec.round_trip("text", tokenizer()).alias("r"))
+    return coded.select("doc_id", "r.ids", F.col("r.text").alias("decoded")).select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " ").cast("binary"), 256).alias("ids_sha256"),
         F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))

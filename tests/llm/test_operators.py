@@ -57,6 +57,9 @@ def test_tokens_match_the_library(docs, empty, vocabulary_file):
         assert (r.ids, r.n) == (want, len(want))
         assert r.back == library.decode(want, skip_special_tokens=False)
     assert empty.select(token_counts.count_tokens("text", content)).count() == 0
+    trip = docs.select("doc_id", bpe_codec.round_trip("text", content).alias("r")).select("doc_id", "r.*")
+    assert trip._jdf.queryExecution().executedPlan().toString().count("both(text") == 1
+    assert {r.doc_id: (r.ids, r.text) for r in trip.collect()} == {r.doc_id: (r.ids, r.back) for r in out}
 
 
 def brute_fingerprint(text):
