@@ -211,7 +211,8 @@ def test_words_end_only_at_ascii_white_space(spark):
     from framewise.llm.expressions import words_of
 
     texts = ["a b \x85", "a b \u2029", "a b \u2028", " a b\n", "\na b \r\n", "a \n b"]
-    got = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string").select("i", words_of(F.col("t")).alias("w"))
+    table = spark.createDataFrame(list(enumerate(texts)), "i int, t string")
+    got = table.select("i", words_of(F.col("t")).alias("w"))
     assert {r.i: r.w for r in got.collect()} == {i: WORD.findall(t) for i, t in enumerate(texts)}
 
 
