@@ -51,3 +51,9 @@ def utc_time(stamp: Column, layout: str) -> Column:
 def single_line(col) -> Column:
     """Each line feed becomes one space; other characters stay."""
     return F.translate(_c(col), "\n", " ")
+
+
+def operation_name(col) -> Column:
+    """A slice name on one line with every run of digits as ``#``, so that
+    numbered work of one kind has one name."""
+    return F.regexp_replace(single_line(col), "[0-9]+", "#")

@@ -20,6 +20,7 @@ from framewise.operators import intervals as IV
 from framewise.operators import joins as J
 from framewise.plans import causes as CA
 from framewise.plans import frames as FR
+from framewise.plans import patterns as PT
 from framewise.plans import slices as SL
 from framewise.plans import system as SY
 from framewise.sources.catalog import trace_catalog as catalog_of
@@ -317,6 +318,28 @@ def janky_frame_cpus(spark, root):
     return CA.janky_frame_cpus(traces(spark, root, "sched"))
 
 
+def cpu_contention(spark, root):
+    return PT.cpu_contention(traces(spark, root, "sched"))
+
+
+def jank_episodes(spark, root, gap_ms=100):
+    return PT.jank_episodes(traces(spark, root), gap_ms)
+
+
+def jank_suspects(spark, root):
+    return PT.jank_suspects(traces(spark, root))
+
+
+def main_thread_flame_graph(spark, root):
+    return PT.main_thread_flame_graph(traces(spark, root))
+
+
+def jank_rate_shifts(spark, root, out=None):
+    from framewise.session import scratch_path
+
+    return PT.save_jank_rate_shifts(traces(spark, root), out or scratch_path(spark, "jank-rate-shifts"))
+
+
 def binder_pairs(spark, root):
     return CA.binder_pairs(traces(spark, root, "flow"))
 

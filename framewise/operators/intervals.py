@@ -12,7 +12,9 @@ stays as the join's residual condition.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from framewise.model import TraceSet
@@ -131,9 +133,9 @@ def _with_open_ends(rows: DataFrame) -> DataFrame:
     return rows.filter(F.col("dur") > 0).unionByName(open_)
 
 
-def slice_parents(t: TraceSet, bucket_ns: int = DEFAULT_BUCKET_NS,
-                  with_name: bool = False) -> DataFrame:
-    """Each distinct slice with the id of its parent (NULL if none).
+def slice_parents(t: TraceSet, bucket_ns: int = DEFAULT_BUCKET_NS, keep: Sequence[str] = ()) -> DataFrame:
+    """Each distinct slice with the id of its parent (NULL if none) and the
+    columns ``keep``.
 
     The parent of a slice at depth d > 0 is, on the same track at depth
     d - 1, the latest-starting slice that starts at or before it and still
@@ -147,66 +149,68 @@ def slice_parents(t: TraceSet, bucket_ns: int = DEFAULT_BUCKET_NS,
     no separate pass: copies of a slice agree on every grouped column and
     copies of a parent give the same id.
     """
-    rows = _slice_rows(t)
+    needed = ["trace_id", "id", "track_id", "depth", "ts", "dur"]
+    rows = t.slice.select(*dict.fromkeys([*needed, *keep]))
+    kept = {c: f"k_{c}" for c in ("id", "depth", *keep)}
     kids = rows.select("trace_id", F.col("track_id").alias("k_track"),
-                       F.col("id").alias("k_id"), F.col("depth").alias("k_depth"),
-                       (F.col("depth") - 1).alias("k_pdepth"),
-                       F.col("ts").alias("k_ts"), F.col("name").alias("k_name"),
-                       bucket_of("ts", bucket_ns).alias("k_b"))
-    cands = (_with_open_ends(rows)
+                       (F.col("depth") - 1).alias("k_pdepth"), F.col("ts").alias("k_start"),
+                       bucket_of("ts", bucket_ns).alias("k_b"), *[F.col(c).alias(k) for c, k in kept.items()])
+    cands = (_with_open_ends(rows.select(*needed))
              .select(F.col("trace_id").alias("p_trace"), F.col("track_id").alias("p_track"),
                      F.col("depth").alias("p_depth"), F.col("id").alias("p_id"),
                      F.col("ts").alias("p_ts"), F.col("dur").alias("p_dur")))
     cands = explode_span(cands, "p_ts", F.col("p_ts") + F.col("p_dur") - 1, bucket_ns)
     inside = ((F.col("trace_id") == F.col("p_trace")) & (F.col("k_track") == F.col("p_track"))
               & (F.col("k_pdepth") == F.col("p_depth")) & (F.col("k_b") == F.col("_b"))
-              & (F.col("p_ts") <= F.col("k_ts"))
-              & (F.col("k_ts") < F.col("p_ts") + F.col("p_dur")))
+              & (F.col("p_ts") <= F.col("k_start"))
+              & (F.col("k_start") < F.col("p_ts") + F.col("p_dur")))
     order = F.when(F.col("p_id").isNotNull(), F.struct(F.col("p_ts"), -F.col("p_id")))
-    extra = [F.col("k_name").alias("name")] if with_name else []
     return (kids.join(cands, inside, "left")
-            .groupBy("trace_id", "k_track", "k_pdepth", "k_b", "k_id", "k_depth",
-                     *(["k_name"] if with_name else []))
+            .groupBy("trace_id", "k_track", "k_pdepth", "k_b", *kept.values())
             .agg(F.max_by("p_id", order).alias("parent_id"))
-            .select("trace_id", F.col("k_id").alias("id"), F.col("k_depth").alias("depth"),
-                    "parent_id", *extra))
+            .select("trace_id", "parent_id", *[F.col(k).alias(c) for c, k in kept.items()]))
 
 
-def slice_ancestors(t: TraceSet, bucket_ns: int = DEFAULT_BUCKET_NS) -> DataFrame:
-    """Each slice with its parent and its top-level (depth 0) ancestor.
+def carry_down(slices: DataFrame, carried: dict[str, tuple[Column, Column]], name: str) -> DataFrame:
+    """Add columns whose values slices take from their parents.
+
+    ``slices`` has trace_id, id, depth and parent_id.  ``carried`` gives for each new column its
+    value at depth 0 and its value below; the latter may use the parent's new columns under the
+    prefix ``up_``, which are NULL where the parent is unknown.
 
-    The root is found level by level: depth-d slices take the root of their
-    parent, computed for depth d - 1, so the number of joins is the nesting
-    depth, not the number of slices.  The parent table and every level are
+    This goes level by level, so the number of joins is the nesting
+    depth, not the number of slices.  The slices and every level are
     written under the session's checkpoint folder (shared storage on a
     cluster), so each level's job reads only the previous level and the
-    parent rows of its depth: the plan stays flat however deep slices nest,
-    and a lost executor costs one level, not the whole chain.  The parent
-    table is sorted by depth within each file so the depth filter skips row
-    groups.  A broken chain gives a NULL root.
+    slices of its depth: the plan stays flat however deep slices nest,
+    and a lost executor costs one level, not the whole chain.  The slices
+    are sorted by depth within each file so the depth filter skips row groups.
     """
-    spark = t.slice.sparkSession
-    base = scratch_path(spark, "slice-ancestors")
-    (slice_parents(t, bucket_ns, with_name=True)
-     .sortWithinPartitions("depth")
-     .write.parquet(f"{base}/parents"))
-    parents = spark.read.parquet(f"{base}/parents")
-    max_depth = parents.agg(F.max("depth")).first()[0] or 0
-    cols = ["trace_id", "id", "depth", "parent_id", "root_id", "root_name"]
+    spark = slices.sparkSession
+    base = scratch_path(spark, name)
+    slices.sortWithinPartitions("depth").write.parquet(f"{base}/slices")
+    slices = spark.read.parquet(f"{base}/slices")
+    max_depth = slices.agg(F.max("depth")).first()[0] or 0
     paths = []
     for depth in range(max_depth + 1):
-        rows = parents.filter(F.col("depth") == depth)
-        if depth == 0:
-            level = rows.select("trace_id", "id", "depth", "parent_id",
-                                F.col("id").alias("root_id"), F.col("name").alias("root_name"))
-        else:
+        rows = slices.filter(F.col("depth") == depth)
+        if depth:
             up = spark.read.parquet(paths[-1]).select(
-                "trace_id", F.col("id").alias("parent_id"), "root_id", "root_name")
-            level = rows.join(up, ["trace_id", "parent_id"], "left").select(*cols)
+                "trace_id", F.col("id").alias("parent_id"), *[F.col(c).alias(f"up_{c}") for c in carried])
+            rows = rows.join(up, ["trace_id", "parent_id"], "left")
         path = f"{base}/level_{depth}"
-        level.write.parquet(path)
+        rows.select(*slices.columns, *[(below if depth else top).alias(c) for c, (top, below) in carried.items()]
+                    ).write.parquet(path)
         paths.append(path)
-    return spark.read.parquet(*paths).select(*cols)
+    return spark.read.parquet(*paths)
+
+
+def slice_ancestors(t: TraceSet, bucket_ns: int = DEFAULT_BUCKET_NS) -> DataFrame:
+    """Each slice with its parent and its top-level (depth 0) ancestor.  A
+    broken chain gives a NULL root."""
+    root = {"root_id": (F.col("id"), F.col("up_root_id")), "root_name": (F.col("name"), F.col("up_root_name"))}
+    return (carry_down(slice_parents(t, bucket_ns, ["name"]), root, "slice-ancestors")
+            .select("trace_id", "id", "depth", "parent_id", "root_id", "root_name"))
 
 
 def samples_in_intervals(samples: DataFrame, intervals: DataFrame,

@@ -43,6 +43,32 @@ def with_neighbour(df: DataFrame, group: Sequence[str], order: Sequence[str], st
             .withColumn(out, F.coalesce("_near", "_carried")).drop(s, "_near", "_carried"))
 
 
+def best_beyond(df: DataFrame, group: Sequence[str], order: Sequence[str], stretch: Column,
+                value: str, out: str, ahead: bool = False) -> DataFrame:
+    """Each distinct row with the highest ``value`` of all rows before it in
+    its group (with ``ahead``: the lowest of all rows after it) as ``out``.
+
+    NULL values don't count; where no other is left, ``out`` is NULL.  ``order`` and
+    ``stretch`` are as for ``with_neighbour``.
+    """
+    s = "_stretch"
+    parts = [*group, s]
+    placed = df.withColumn(s, stretch)
+    for c in parts:
+        placed = placed.filter(F.col(c).isNotNull())
+    staged = placed.repartition(*parts).distinct()
+    best, better = (F.min, F.least) if ahead else (F.max, F.greatest)
+
+    def passed(keys, columns):
+        ordered = [F.col(c).desc() if ahead else F.col(c).asc() for c in columns]
+        return Window.partitionBy(*keys).orderBy(*ordered).rowsBetween(Window.unboundedPreceding, -1)
+
+    totals = staged.groupBy(*parts).agg(best(value).alias("_best"))
+    carried = totals.select(*parts, best("_best").over(passed(group, [s])).alias("_carried"))
+    return (staged.withColumn("_near", best(value).over(passed(parts, order))).join(carried, parts)
+            .withColumn(out, better("_near", "_carried")).drop(s, "_near", "_carried"))
+
+
 def held_values(samples: DataFrame, on: Sequence[str], stretch_ns: int = STRETCH_NS) -> DataFrame:
     """Samples (``on``, id, ts, value) with ``until``, the start of the next
     sample of the same ``on``; NULL for the last.  Of samples taken at one
@@ -93,6 +119,21 @@ def clip_to_buckets(spans: DataFrame, bucket_ns: int = DEFAULT_BUCKET_NS) -> Dat
     return cut.withColumn("start", F.greatest("start", edge)).withColumn("end", F.least("end", edge + bucket_ns))
 
 
+def uncovered_from(keys: Sequence[str]) -> Column:
+    """Where the part of a piece (``start``, ``end``) begins that no earlier
+    piece of the same ``keys`` covers; at or after ``end`` if nothing is left."""
+    earlier = Window.partitionBy(*keys).orderBy("start", "end").rowsBetween(Window.unboundedPreceding, -1)
+    return F.greatest("start", F.max("end").over(earlier))
+
+
+def _work_apart(work: DataFrame, on: Sequence[str], bucket_ns: int) -> DataFrame:
+    """Work cut at the buckets' edges into pieces that don't overlap others of their kind."""
+    pieces = clip_to_buckets(work.select(*on, "kind", "start", "end"), bucket_ns).repartition(*on, "_b")
+    return (pieces.withColumn("from", uncovered_from([*on, "_b", "kind"]))
+            .where(F.col("from") < F.col("end"))
+            .select(*on, "_b", "kind", F.col("from").alias("w_start"), F.col("end").alias("w_end")))
+
+
 def covered_time(spans: DataFrame, work: DataFrame, on: Sequence[str], kinds: Sequence[str],
                  bucket_ns: int = DEFAULT_BUCKET_NS) -> DataFrame:
     """How much of each span was covered by work of each kind, in ns.
@@ -106,13 +147,18 @@ def covered_time(spans: DataFrame, work: DataFrame, on: Sequence[str], kinds: Se
     Within a time bucket, work is first reduced to pieces that don't overlap:
     each keeps only what lies after all earlier ones.  Then overlaps just add up.
     """
-    pieces = clip_to_buckets(work.select(*on, "kind", "start", "end"), bucket_ns).repartition(*on, "_b")
-    earlier = (Window.partitionBy(*on, "_b", "kind").orderBy("start", "end")
-               .rowsBetween(Window.unboundedPreceding, -1))
-    apart = (pieces.withColumn("from", F.greatest("start", F.max("end").over(earlier)))
-             .where(F.col("from") < F.col("end"))
-             .select(*on, "_b", "kind", F.col("from").alias("w_start"), F.col("end").alias("w_end")))
+    apart = _work_apart(work, on, bucket_ns)
     asked = explode_span(spans, "start", F.col("end") - 1, bucket_ns)
     overlap = F.greatest(F.least("end", "w_end") - F.greatest("start", "w_start"), F.lit(0))
     totals = [F.coalesce(F.sum(F.when(F.col("kind") == k, overlap)), F.lit(0)).cast("long").alias(k) for k in kinds]
     return asked.join(apart, [*on, "_b"], "left").groupBy(*spans.columns).agg(*totals)
+
+
+def time_by_kind(spans: DataFrame, work: DataFrame, on: Sequence[str],
+                 bucket_ns: int = DEFAULT_BUCKET_NS) -> DataFrame:
+    """Like ``covered_time``, for any number of kinds: one row per span and
+    kind of work in it, with ``kind`` and the time covered as ``ns``."""
+    asked = explode_span(spans, "start", F.col("end") - 1, bucket_ns)
+    overlap = F.least("end", "w_end") - F.greatest("start", "w_start")
+    return (asked.join(_work_apart(work, on, bucket_ns), [*on, "_b"]).withColumn("_ns", overlap).where("_ns > 0")
+            .groupBy(*spans.columns, "kind").agg(F.sum("_ns").alias("ns")))
