@@ -100,8 +100,7 @@ def resample_documents(spark: SparkSession, folder: str) -> DataFrame:
 def score_likelihood(spark: SparkSession, folder: str) -> DataFrame:
     """Masked pseudo-likelihood of every document, in total and per token."""
     docs = table(spark, folder, "documents")
-    network = masked_lm.fit_network(docs)
-    scored = docs.select("doc_id", masked_lm.pseudo_likelihood("text", network).alias("s")).select("doc_id", "s.*")
+    scored = masked_lm.pseudo_likelihood(docs, masked_lm.fit_model(docs), ["doc_id"])
     return scored.withColumn("mean_log_likelihood", F.try_divide("log_likelihood", "n_tokens"))
 
 

@@ -1,204 +1,302 @@
-"""Score texts by the pseudo-likelihood of a masked window network."""
+"""Score texts by the pseudo-likelihood of a masked window network.
+
+Every word has an input vector, and a token is predicted from the words on both sides of it.  The
+words are the leaves of a binary tree.  At each node on the way to a word, the network decides between
+left and right by the context, starting from how often each side occurs in the corpus, so the
+probabilities of all words add up to 1 without a sum over the vocabulary.
+
+Vectors are kept for a fixed number of leaves.  The commonest words have a leaf each.  Rarer words
+share the others by hash; within such a leaf each has its share by the counts of the whole corpus,
+which stay a Spark table.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from framewise.llm.common import WordCodes, prepare_workers
+from framewise.llm.common import prepare_workers, written
+
+_IS_SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
+#: A random number per byte value, 0 for white space.
+_BYTE_CODES = np.where(_IS_SPACE, 0, np.random.default_rng(11).integers(1, 1 << 63, 256)).astype(np.uint64)
+_STEP = 0x9E3779B97F4A7C15
+
 
-_CODES = WordCodes()
+def _powers(base: int, n: int) -> np.ndarray:
+    out = np.full(n, base, np.uint64)
+    out[0] = 1
+    return np.cumprod(out)
 
 
-def tokens(text: bytes | None, size: int) -> np.ndarray:
-    """Hash bin of each lower-cased word of a text."""
-    words = text.lower().split() if text else []
-    return np.fromiter(map(_CODES.__getitem__, words), np.int64, len(words)) % size
+_USUAL_LENGTH = 1 << 16
+_UP, _DOWN = _powers(_STEP, _USUAL_LENGTH), _powers(pow(_STEP, -1, 1 << 64), _USUAL_LENGTH)
+
+
+def word_codes(text: bytes | None) -> np.ndarray:
+    """A 64-bit code for each word of a text, ASCII letters lower-cased."""
+    raw = np.frombuffer((text or b"").lower(), np.uint8)
+    inside = ~_IS_SPACE[raw]
+    starts = np.flatnonzero(inside & np.concatenate([[True], ~inside[:-1]])) if len(raw) else np.empty(0, np.int64)
+    if not len(starts):
+        return np.empty(0, np.int64)
+    # A word's code is a polynomial in the places of its bytes.  Powers run on through
+    # the text and are then taken back to the word's own start.
+    up, down = _UP, _DOWN
+    if len(raw) > _USUAL_LENGTH:
+        up, down = _powers(_STEP, len(raw)), _powers(pow(_STEP, -1, 1 << 64), len(raw))
+    codes = np.add.reduceat(_BYTE_CODES.take(raw) * up[:len(raw)], starts) * down.take(starts)
+    codes = (codes ^ (codes >> np.uint64(32))) * np.uint64(_STEP)
+    return (codes ^ (codes >> np.uint64(29))).view(np.int64)
+
+
+@dataclass
+class Vocabulary:
+    """Leaf of every word: ``words`` (sorted codes) have the ``own`` ones, all others ``shared`` ones by
+    hash, whose number is a power of two."""
+
+    words: np.ndarray
+    own: np.ndarray
+    shared: np.ndarray
+
+    def leaves(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Leaves of the codes, and which of them are shared."""
+        out = self.shared.take(codes & (len(self.shared) - 1))
+        if not len(self.words):
+            return out, np.ones(len(codes), bool)
+        at = np.minimum(np.searchsorted(self.words, codes), len(self.words) - 1)
+        known = self.words.take(at) == codes
+        return np.where(known, self.own.take(at), out), ~known
+
+
+def _runs(rows: np.ndarray, rate: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Starts and lengths n of the runs in ascending ``rows``, and the learning rate for each row.
+
+    n changes of one vector in a batch count as the square root of n, but never as more than half
+    of their mean, beyond which steps could overshoot.
+    """
+    first = np.flatnonzero(np.diff(rows, prepend=-1))
+    n = np.diff(first, append=len(rows))
+    return first, n, np.repeat(np.minimum(rate / np.sqrt(n), 0.5 / n).astype(np.float32), n)
+
+
+def _add_rows(table: np.ndarray, rows: np.ndarray, change: np.ndarray) -> None:
+    """Add to rows of a table, each named once; whole rows are moved as single items, which is faster."""
+    item = np.dtype((np.void, table.strides[0]))
+    table.view(item)[rows, 0] = (table.take(rows, axis=0) + change).view(item)[:, 0]
 
 
 @dataclass
 class WindowNetwork:
-    """Predicts a token's class from the classes of its neighbours on both sides.
+    """``vectors`` holds an input vector per leaf, one for places beyond the text, then one per tree node.
 
-    ``group`` maps a token to its class, ``within`` holds the log share of
-    each token in its class.  ``inputs`` has a vector per window place and
-    class (the last class stands for places beyond the text); their sum goes
-    through tanh to ``outputs``.
+    ``prior`` is each node's log-odds of right against left in the corpus.
     """
 
-    group: np.ndarray
-    within: np.ndarray
-    inputs: np.ndarray
-    outputs: np.ndarray
-    bias: np.ndarray
+    vocabulary: Vocabulary
+    prior: np.ndarray
+    vectors: np.ndarray
+    reach: int = 2
 
     @classmethod
-    def fresh(cls, counts: np.ndarray, classes: int = 128, hidden: int = 24, reach: int = 2,
-              seed: int = 3) -> WindowNetwork:
-        """Untrained network; frequent tokens get a class each, the others share the rest evenly by count."""
-        order = np.argsort(-counts, kind="stable")
-        group = np.empty(len(counts), np.int32)
-        alone = classes * 3 // 4
-        group[order[:alone]] = np.arange(alone)
-        mass = np.cumsum(counts[order[alone:]] + 1.0)
-        group[order[alone:]] = alone + np.minimum((mass - 1) / mass[-1] * (classes - alone), classes - alone - 1)
-        smooth = counts + 0.5
-        within = np.log(smooth / np.bincount(group, smooth, classes)[group]).astype(np.float32)
-        rng = np.random.default_rng(seed)
-        prior = np.log(np.bincount(group, smooth, classes) / smooth.sum())
-        return cls(group, within, rng.normal(0, 0.1, (2 * reach, classes + 1, hidden)).astype(np.float32),
-                   rng.normal(0, 0.1, (hidden, classes)).astype(np.float32), prior.astype(np.float32))
-
-    def neighbours(self, groups: np.ndarray, at: np.ndarray) -> np.ndarray:
-        """Classes around the places ``at``: a column per window place, the place itself left out."""
-        reach, none = len(self.inputs) // 2, self.inputs.shape[1] - 1
-        padded = np.concatenate([np.full(reach, none), groups, np.full(reach, none)])
-        steps = [s for s in range(2 * reach + 1) if s != reach]
-        return padded[at[:, None] + np.array(steps)]
-
-    def forward(self, around: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Hidden values and log-probabilities of the classes."""
-        hidden = self.inputs[0][around[:, 0]]
-        for place in range(1, len(self.inputs)):
-            hidden = hidden + self.inputs[place][around[:, place]]
-        hidden = np.tanh(hidden)
-        z = hidden @ self.outputs + self.bias
-        z -= z.max(axis=1, keepdims=True)
-        return hidden, z - np.log(np.exp(z).sum(axis=1, keepdims=True))
-
-    def learn(self, around: np.ndarray, truth: np.ndarray, rate: float) -> None:
-        """One gradient step on a batch of masked places."""
-        hidden, logp = self.forward(around)
-        error = np.exp(logp)
-        error[np.arange(len(truth)), truth] -= 1
-        error *= rate / len(truth)
-        back = (error @ self.outputs.T) * (1 - hidden ** 2)
-        self.outputs -= hidden.T @ error
-        self.bias -= error.sum(axis=0)
-        for place in range(len(self.inputs)):
-            np.subtract.at(self.inputs[place], around[:, place], back)
-
-    def score(self, bins: np.ndarray, block: int = 8192) -> float:
-        """Sum over all tokens of the log-probability given both sides."""
-        groups = self.group[bins]
-        total = float(self.within[bins].sum(dtype=np.float64))
-        for start in range(0, len(bins), block):
-            at = np.arange(start, min(start + block, len(bins)))
-            _, logp = self.forward(self.neighbours(groups, at))
-            total += float(logp[np.arange(len(at)), groups[at]].sum(dtype=np.float64))
-        return total
-
-    def weights(self) -> np.ndarray:
-        return np.concatenate([self.inputs.ravel(), self.outputs.ravel(), self.bias])
-
-    def with_weights(self, flat: np.ndarray) -> WindowNetwork:
-        a, b = self.inputs.size, self.inputs.size + self.outputs.size
-        flat = flat.astype(np.float32)
-        return WindowNetwork(self.group, self.within, flat[:a].reshape(self.inputs.shape),
-                             flat[a:b].reshape(self.outputs.shape), flat[b:].copy())
-
-
-def count_words(docs: DataFrame, size: int) -> np.ndarray:
-    """Occurrences of every token over all texts (column ``text``, binary)."""
+    def fresh(cls, vocabulary: Vocabulary, weight: np.ndarray, hidden: int = 8, seed: int = 3) -> WindowNetwork:
+        """Untrained network over leaves that occur ``weight`` times; their number is a power of two."""
+        size = len(weight)
+        total = np.concatenate([np.zeros(size), weight + 0.01])
+        for node in range(size - 1, 0, -1):
+            total[node] = total[2 * node] + total[2 * node + 1]
+        prior = np.zeros(size, np.float32)
+        prior[1:] = np.log(total[3::2] / total[2::2])
+        vectors = np.zeros((2 * size + 1, hidden), np.float32)
+        vectors[:size] = np.random.default_rng(seed).normal(0, 0.3, (size, hidden))
+        return cls(vocabulary, prior, vectors)
+
+    def windows(self, leaves: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        """For every token of the texts the leaves around it, a column per place, and its own leaf."""
+        beyond = np.full(self.reach, len(self.prior))
+        line = np.concatenate([beyond, *[part for text in leaves for part in (text, beyond)]])
+        at = np.flatnonzero(line < len(self.prior))
+        places = [p for p in range(-self.reach, self.reach + 1) if p]
+        return line[at[:, None] + np.array(places)], line[at]
+
+    def _flips(self) -> np.ndarray:
+        """One vector serves all places of a word: each place flips the signs of entries of its own."""
+        places, entries = np.arange(2 * self.reach)[:, None], np.arange(self.vectors.shape[1])
+        return np.where(entries >> places & 1, -1, 1).astype(np.float32)
+
+    def _forward(self, around: np.ndarray, truth: np.ndarray):
+        """Per tree level (first axis) and token: what was decided, and how likely that was."""
+        size, depth = len(self.prior), len(self.prior).bit_length() - 1
+        context = np.zeros((len(truth), self.vectors.shape[1]), np.float32)
+        for place, flip in enumerate(self._flips()):
+            context += self.vectors.take(around[:, place], axis=0) * flip
+        context = np.tanh(context)
+        below = (truth + size) >> np.arange(depth - 1, -1, -1)[:, None]
+        nodes, side = below >> 1, (2 * (below & 1) - 1).astype(np.float32)
+        found = self.vectors.take(nodes + size, axis=0)
+        odds = self.prior.take(nodes) + np.einsum("knh,nh->kn", found, context)
+        return context, nodes, side, found, 1 / (1 + np.exp(-side * odds))
+
+    def log_probability(self, around: np.ndarray, truth: np.ndarray, block: int = 1024) -> np.ndarray:
+        """Log-probability of each token's leaf given the leaves around it."""
+        parts = [np.log(self._forward(around[i:i + block], truth[i:i + block])[-1]).sum(axis=0, dtype=np.float64)
+                 for i in range(0, len(truth), block)]
+        return np.concatenate([np.empty(0), *parts])
+
+    def learn(self, around: np.ndarray, truth: np.ndarray, rate: float, uses: np.ndarray) -> None:
+        """One gradient step on a batch of masked tokens; ``uses`` counts the changes of each vector."""
+        order = np.argsort(truth)  # then the nodes ascend too, level by level
+        around, truth = around[order], truth[order]
+        context, nodes, side, found, right = self._forward(around, truth)
+        error = (1 - right) * side
+        back = np.einsum("kn,knh->nh", error, found) * (1 - context ** 2)
+        width = self.vectors.shape[1]
+
+        nodes = (nodes + len(self.prior)).ravel()
+        first, n, rates = _runs(nodes, rate)
+        change = (error * rates.reshape(error.shape))[:, :, None] * context
+        _add_rows(self.vectors, nodes.take(first), np.add.reduceat(change.reshape(-1, width), first, axis=0))
+        uses[nodes.take(first)] += n
+
+        leaves = around.T.ravel()
+        order = np.argsort(leaves)
+        leaves = leaves.take(order)
+        first, n, rates = _runs(leaves, rate)
+        change = (self._flips()[:, None, :] * back).reshape(-1, width).take(order, axis=0) * rates[:, None]
+        _add_rows(self.vectors, leaves.take(first), np.add.reduceat(change, first, axis=0))
+        uses[leaves.take(first)] += n
+
+
+@dataclass
+class MaskedModel:
+    """A trained network, and the corpus counts of the words that share leaves (``word``, ``n``, ``slot``)."""
+
+    network: WindowNetwork
+    rare: DataFrame
+
+
+def count_words(texts: DataFrame, buffered: int = 2_000_000) -> DataFrame:
+    """Occurrences ``n`` of every ``word`` (its code) over all texts (column ``text``, binary)."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        sums = np.zeros(size, np.int64)
+        waiting, size = [], 0
         for batch in batches:
             for text in batch["text"]:
-                sums += np.bincount(tokens(text, size), minlength=size)
-        bins = np.flatnonzero(sums)
-        yield pd.DataFrame({"bin": bins, "n": sums[bins]})
+                waiting.append(word_codes(text))
+                size += len(waiting[-1])
+                if size >= buffered:
+                    yield pd.DataFrame(dict(zip(("word", "n"), np.unique(np.concatenate(waiting), return_counts=True))))
+                    waiting, size = [], 0
+        if size:
+            yield pd.DataFrame(dict(zip(("word", "n"), np.unique(np.concatenate(waiting), return_counts=True))))
+
+    return texts.mapInPandas(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
-    out = np.zeros(size)
-    for b, n in docs.mapInPandas(count, "bin long, n long").groupBy("bin").agg(F.sum("n")).collect():
-        out[b] = n
-    return out
 
+def _tree(counts: DataFrame, size: int) -> tuple[WindowNetwork, DataFrame]:
+    """Untrained network over ``size`` leaves, and the counts of the words that share them.
 
-def train_round(docs: DataFrame, network: WindowNetwork, mask: int, rate: float, batch: int = 256,
+    A quarter of the leaves is shared.  The driver receives one row per leaf, whatever the vocabulary.
+    """
+    shared = size // 4
+    common = counts.orderBy(F.desc("n"), "word").limit(size - shared).collect()
+    rare = counts
+    if common:
+        last = common[-1]
+        rare = counts.where((F.col("n") < last.n) | ((F.col("n") == last.n) & (F.col("word") > last.word)))
+    rare = rare.withColumn("slot", F.pmod("word", F.lit(shared)))
+    weight = np.zeros(size)
+    for slot, n in rare.groupBy("slot").agg(F.sum("n")).collect():
+        weight[slot] = n
+    weight[shared:shared + len(common)] = [r.n for r in common]
+    # Leaves in order of frequency: the first decisions tell common words from rare ones.
+    leaf = np.empty(size, np.int64)
+    leaf[np.argsort(-weight, kind="stable")] = np.arange(size)
+    words = np.array([r.word for r in common], np.int64)
+    order = np.argsort(words)
+    vocabulary = Vocabulary(words[order], leaf[shared:shared + len(common)][order], leaf[:shared])
+    return WindowNetwork.fresh(vocabulary, -np.sort(-weight)), rare
+
+
+def train_round(texts: DataFrame, network: WindowNetwork, rate: float, batch: int = 2048,
                 seed: int = 5) -> WindowNetwork:
-    """Train on every text of ``docs``, each task from the same start, and average by masked places.
+    """Predict every token of ``texts`` once, each task from the same start, and average the vectors.
 
-    One place in ``mask`` is masked in every text, each on its own, so with 1
-    every token is predicted once.  The driver receives one
-    row per weight, whatever the number of tasks.
+    A vector's average is weighted by how often each task changed it.  The driver receives one row per
+    vector, whatever the number of tasks.
     """
-    size = len(network.group)
+    columns = [f"v{i}" for i in range(network.vectors.shape[1])]
 
     def train(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        own, rng, seen = network.with_weights(network.weights()), np.random.default_rng(seed), 0
-        around, truth, waiting = [], [], 0
+        own, rng = replace(network, vectors=network.vectors.copy()), np.random.default_rng(seed)
+        uses = np.zeros(len(own.vectors), np.int64)
         for part in batches:
-            for text in part["text"]:
-                groups = own.group[tokens(text, size)]
-                at = np.arange(rng.integers(mask), len(groups), mask)
-                around.append(own.neighbours(groups, at))
-                truth.append(groups[at])
-                waiting += len(at)
-                if waiting >= 20 * batch:
-                    seen += _learn_all(own, around, truth, rate, batch, rng)
-                    around, truth, waiting = [], [], 0
-        seen += _learn_all(own, around, truth, rate, batch, rng)
-        if seen:
-            flat = own.weights().astype(np.float64)
-            yield pd.DataFrame({"slot": np.arange(len(flat)), "sum": flat * seen, "n": seen})
-
-    summed = docs.mapInPandas(train, "slot long, sum double, n long").groupBy("slot").agg(
-        (F.sum("sum") / F.sum("n")).alias("weight")).collect()
-    if not summed:
-        return network
-    flat = np.zeros(len(summed))
-    for slot, weight in summed:
-        flat[slot] = weight
-    return network.with_weights(flat)
-
-
-def _learn_all(network: WindowNetwork, around: list, truth: list, rate: float, batch: int,
-               rng: np.random.Generator) -> int:
-    if not around:
-        return 0
-    x, y = np.concatenate(around), np.concatenate(truth)
-    order = rng.permutation(len(y))
-    for start in range(0, len(y), batch):
-        rows = order[start:start + batch]
-        network.learn(x[rows], y[rows], rate)
-    return len(y)
-
-
-def fit_network(docs: DataFrame, text_col: str = "text", size: int = 1 << 16, rounds: int = 2, mask: int = 1,
-                rate: float = 0.5) -> WindowNetwork:
-    """Count words and train the network over all texts.
-
-    ``size``, the number of hash bins for words, must exceed the 128 classes.
-    Each round trains on its own share of the texts, dealt by hash, so every
-    token of every text is predicted once.
+            around, truth = own.windows([own.vocabulary.leaves(word_codes(text))[0] for text in part["text"]])
+            order = rng.permutation(len(truth))
+            for start in range(0, len(truth), batch):
+                rows = order[start:start + batch]
+                own.learn(around[rows], truth[rows], rate, uses)
+        slots = np.flatnonzero(uses)
+        yield pd.DataFrame(own.vectors[slots], columns=columns).assign(slot=slots, n=uses[slots])
+
+    schema = ", ".join(["slot long", "n long", *[f"{c} float" for c in columns]])
+    moved = texts.mapInPandas(train, schema).groupBy("slot").agg(
+        *[(F.sum(F.col(c) * F.col("n")) / F.sum("n")).alias(c) for c in columns]).toArrow()
+    vectors = network.vectors.copy()
+    vectors[moved["slot"].to_numpy()] = np.column_stack([moved[c].to_numpy() for c in columns])
+    return replace(network, vectors=vectors)
+
+
+def fit_model(docs: DataFrame, text_col: str = "text", size: int = 1 << 16, rounds: int = 2,
+              rate: float = 0.2) -> MaskedModel:
+    """Count all words and train the network over all texts.
+
+    ``size``, the number of leaves, is a power of two from 4 on.  Each round trains on its own share of the
+    texts, dealt by hash, so every token of every text is predicted once.
     """
     prepare_workers(docs.sparkSession)
-    text = docs.select(F.col(text_col).cast("binary").alias("text"))
-    network = WindowNetwork.fresh(count_words(text, size))
+    texts = docs.select(F.col(text_col).cast("binary").alias("text"))
+    network, rare = _tree(written(count_words(texts), "word-counts"), size)
     for r in range(rounds):
-        share = text.where(F.pmod(F.xxhash64("text"), F.lit(rounds)) == r)
-        network = train_round(share, network, mask, rate)
-    return network
+        network = train_round(texts.where(F.pmod(F.xxhash64("text"), F.lit(rounds)) == r), network, rate)
+    return MaskedModel(network, rare)
 
 
-def pseudo_likelihood(text: str, network: WindowNetwork) -> Column:
-    """Struct of ``n_tokens`` and ``log_likelihood`` of the text column named ``text``.
+def pseudo_likelihood(docs: DataFrame, model: MaskedModel, keep: Sequence[str], text_col: str = "text") -> DataFrame:
+    """The columns ``keep`` of every row with ``n_tokens`` and ``log_likelihood`` of its text.
 
-    Every token of the whole text is predicted from its neighbours on both
-    sides.  Null and empty texts have no tokens and a sum of 0.
+    Every token of the whole text is predicted from its neighbours on both sides.  Null and empty texts
+    have no tokens and a sum of 0.  Repeated rows stay.  A word that the model's corpus lacks
+    counts as half an occurrence.  Kept columns named like the new ones are replaced.
     """
-    size = len(network.group)
+    prepare_workers(docs.sparkSession)
+    network = model.network
 
-    @F.pandas_udf("struct<n_tokens:long,log_likelihood:double>")
+    @F.pandas_udf("struct<n_tokens:long,log_likelihood:double,rare:array<long>>")
     def score(texts: pd.Series) -> pd.DataFrame:
-        found = [tokens(t, size) for t in texts]
-        return pd.DataFrame({"n_tokens": pd.Series([len(b) for b in found], dtype="int64"),
-                             "log_likelihood": pd.Series([network.score(b) for b in found], dtype="float64")})
-
-    return score(F.col(text).cast("binary"))
+        codes = [word_codes(text) for text in texts]
+        found = [network.vocabulary.leaves(c) for c in codes]
+        lengths = np.array([len(c) for c in codes])
+        each = network.log_probability(*network.windows([leaves for leaves, _ in found]))
+        sums = np.bincount(np.repeat(np.arange(len(codes)), lengths), each, len(codes))
+        return pd.DataFrame({"n_tokens": lengths, "log_likelihood": sums,
+                             "rare": [c[shared] for c, (_, shared) in zip(codes, found)]})
+
+    kept = F.struct(F.lit(0).alias("_"), *[c for c in keep if c not in ("n_tokens", "log_likelihood")])
+    # Written once, as both the sums and the rare words are needed, and so that rows keep their numbers.
+    scored = written(docs.select(kept.alias("doc"), F.monotonically_increasing_id().alias("row"),
+                                 score(F.col(text_col).cast("binary")).alias("s")), "masked-scores")
+    words = (scored.select("row", F.explode("s.rare").alias("word")).groupBy("row", "word")
+             .agg(F.count(F.lit(1)).alias("times")).withColumn("slot", F.pmod("word", F.lit(len(network.vocabulary.shared)))))
+    leaf = model.rare.groupBy("slot").agg(F.sum("n").alias("leaf_n"))
+    share = F.ln(F.coalesce("n", F.lit(0.5)) / F.coalesce("leaf_n", F.lit(0.5)))
+    within = (words.join(model.rare.select("word", "n"), "word", "left").join(leaf, "slot", "left")
+              .groupBy("row").agg(F.sum(F.col("times") * share).alias("within")))
+    return (scored.join(within, "row", "left")
+            .select("doc.*", "s.n_tokens", (F.col("s.log_likelihood") + F.coalesce("within", F.lit(0.0)))
+                    .alias("log_likelihood")).drop("_"))

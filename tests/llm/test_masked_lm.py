@@ -1,0 +1,89 @@
+"""The masked language model: codes, probabilities, what it learns and how rare words count."""
+
+from __future__ import annotations
+
+import math
+import re
+from collections import Counter
+
+import numpy as np
+import pytest
+
+from framewise.llm import masked_lm
+
+WORD = re.compile(r"[^\x20\x09-\x0D]+")
+SENTENCE = "the cat sat on the mat and the dog ran to the door "
+# Made up for these tests: nulls, white space of all kinds, repeats and one long text.
+TEXTS = [None, "", "  \n\t", "one", "One  two three", "the cat sat", "the cat sat",
+         " ".join(f"w{i * 7919 % 5003}" for i in range(30_000))]
+
+
+@pytest.fixture(scope="module")
+def model(spark):
+    rows = [(SENTENCE * 8 + str(i),) for i in range(4000)]
+    return masked_lm.fit_model(spark.createDataFrame(rows, "text string").coalesce(1), size=512)
+
+
+def _scores(spark, model, texts):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    return {r.doc_id: r for r in masked_lm.pseudo_likelihood(docs, model, ["doc_id"]).collect()}
+
+
+def test_word_codes_tell_words_apart():
+    words = [f"{a}{b}" for a in ("ab", "ba", "é", "x" * 40, "") for b in range(3000)]
+    text = " \n".join(words) * 3 + "\tAB1"
+    codes = masked_lm.word_codes(text.encode())
+    found = text.lower().encode().split()
+    assert len(codes) == len(found) and len(set(codes.tolist())) == len(set(found))
+    assert len(set(zip(codes.tolist(), found))) == len(set(found))
+    assert masked_lm.word_codes(b"x AB1")[1] == codes[-1]
+    assert [len(masked_lm.word_codes(t)) for t in (None, b"", b" \t")] == [0, 0, 0]
+
+
+def test_prefers_the_learned_order(spark, model):
+    got = _scores(spark, model, ["the cat sat on the mat and the dog ran", "cat the on sat mat the the and ran dog"])
+    assert got[0].log_likelihood > got[1].log_likelihood + 5
+
+
+def test_every_text_has_a_finite_score(spark, model):
+    got = _scores(spark, model, TEXTS)
+    for i, text in enumerate(TEXTS):
+        n = len(WORD.findall(text or ""))
+        assert got[i].n_tokens == n and math.isfinite(got[i].log_likelihood)
+        assert (got[i].log_likelihood < 0) == (n > 0)
+    assert got[5].log_likelihood == got[6].log_likelihood
+
+
+def test_probabilities_of_all_leaves_add_up_to_one(model):
+    network = model.network
+    size = len(network.prior)
+    for context in ([3, 1, 4, 1], [size, size, 7, size]):
+        logs = network.log_probability(np.tile(context, (size, 1)), np.arange(size))
+        assert np.exp(logs).sum() == pytest.approx(1, abs=1e-3)
+
+
+def test_untrained_model_scores_by_corpus_counts(spark):
+    # With 8 leaves, 6 words have their own and the others share two.
+    texts = [" ".join(f"w{j}" for j in range(20) for _ in range(200 - 9 * j))]
+    docs = spark.createDataFrame([(1, texts[0], "a", 5)], "doc_id long, text string, n_tokens string, row int")
+    model = masked_lm.fit_model(docs, size=8, rounds=1, rate=0.0)
+    [got] = masked_lm.pseudo_likelihood(docs, model, ["doc_id", "n_tokens", "row"]).collect()
+    counts = Counter(texts[0].split())
+    total = sum(counts.values())
+    assert (got.doc_id, got.row, got.n_tokens) == (1, 5, total)
+    assert got.log_likelihood == pytest.approx(sum(n * math.log(n / total) for n in counts.values()), rel=1e-4)
+
+
+def test_context_matters_for_rare_words_too(spark):
+    # Each of 300 rare words has a neighbour of its own.
+    rows = [(f"left{i} right{i} stop stop",) for i in range(300) for _ in range(60)]
+    model = masked_lm.fit_model(spark.createDataFrame(rows, "text string").coalesce(1), size=1024)
+    got = _scores(spark, model, [" stop stop ".join(f"left{i} right{(i + shift) % 300}" for i in range(300))
+                                 for shift in (0, 1)])
+    assert got[0].log_likelihood > got[1].log_likelihood + 100
+
+
+def test_empty_tables(spark, model):
+    none = spark.createDataFrame([], "doc_id long, text string")
+    assert masked_lm.pseudo_likelihood(none, model, ["doc_id"]).collect() == []
+    assert _scores(spark, masked_lm.fit_model(none, size=256), ["a b"])[0].log_likelihood < 0

@@ -11,7 +11,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from framewise.llm import (bpe_codec, importance_resampling, lattice_dedup, line_templates, masked_lm, packing,
+from framewise.llm import (bpe_codec, importance_resampling, lattice_dedup, line_templates, packing,
                            quality_rules, simhash_dedup, token_counts, toxicity)
 from framewise.llm.common import prepare_workers, written
 from framewise.llm.components import connected_components
@@ -264,15 +264,3 @@ def test_rank_value_without_sorting(spark):
     table = spark.createDataFrame([(v,) for v in values], "x double")
     for rank in (1, 700, 3500):
         assert importance_resampling.largest_from(table, "x", rank, bins=8, few=10) == sorted(values)[-rank]
-
-
-def test_language_model_prefers_the_learned_order(spark, docs, empty):
-    rows = [("the cat sat on the mat and the dog ran to the door " * 8 + str(i),) for i in range(4000)]
-    network = masked_lm.fit_network(spark.createDataFrame(rows, "text string").coalesce(1), size=512, mask=2)
-    score = lambda t: network.score(masked_lm.tokens(t, 512))
-    assert score(b"the cat sat on the mat and the dog ran") > score(b"cat the on sat mat the the and ran dog") + 5
-    out = docs.select("text", masked_lm.pseudo_likelihood("text", network).alias("s")).collect()
-    assert all((s.n_tokens, s.log_likelihood == 0) == (len(WORD.findall(t or "")), not WORD.search(t or ""))
-               for t, s in out)
-    assert np.isfinite([s.log_likelihood for _, s in out]).all()
-    assert masked_lm.fit_network(empty, size=256).score(np.array([1, 2])) < 0
