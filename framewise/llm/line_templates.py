@@ -37,29 +37,65 @@ def meeting_keys(tokens: Column, node: Column, depth: int, most: int) -> Column:
         F.slice(p, i + 2, F.size(p)), lambda y: F.xxhash64(x, y)))))
 
 
+def outline(tokens: Column, depth: int, parts: int = 32) -> Column:
+    """A line behind its first ``depth`` tokens as ``parts`` short codes.  Lines differ in no more codes than tokens."""
+    def codes(t: Column) -> Column:
+        width = F.greatest(F.ceil((F.size(t) - depth) / parts), F.lit(1)).cast("int")
+        return F.transform(F.sequence(F.lit(0), F.lit(parts - 1)), lambda i: F.shiftright(
+            F.hash(F.slice(t, F.lit(depth + 1) + i * width, width)), 16).cast("short"))
+
+    return let(tokens, codes)
+
+
+def differences(a: str, b: str) -> Column:
+    """Number of places in which two arrays of one length differ."""
+    return F.size(F.filter(F.zip_with(a, b, lambda x, y: x != y), lambda x: x))
+
+
 def lines_like_earlier_ones(lines: DataFrame, depth: int, most: int) -> DataFrame:
     """Lines (column ``line_key``) that are variants of a template an earlier document keeps.
 
     ``lines`` has each distinct line once: ``line_key``, ``first`` (its first
-    document), ``node`` and ``tokens`` (as hashes).  Under each key where lines
-    of several documents meet, the earliest line is the template, and those
-    that differ from it in few places are its variants.  A variant may itself be the
-    template of later lines: those stay, so that every line taken out is like
-    one that is still there.  The number of passes is the same for any input.
+    document), ``node`` and ``tokens`` (as hashes).  A line is a variant if any
+    line of an earlier document differs from it in few places, else it is a template.
+    Variants of a template go.  A line that is only like other variants stays, so
+    that every line taken out is like one that is still there.
+
+    All lines that meet under a key are compared where that matters: most
+    variants are like the earliest line there, which is tried first; only the
+    others are compared with every earlier line, and then with every template.
+    The number of passes is the same for any input.
     """
-    cells = lines.select("line_key", "first", F.explode(
-        meeting_keys(F.col("tokens"), F.col("node"), depth, most)).alias("key"))
-    templates = (cells.groupBy("key").agg(F.min(F.struct("first", "line_key")).alias("t"), F.max("first").alias("last"))
-                 .where("t.first < last").select("key", F.col("t.line_key").alias("template"),
-                                                 F.col("t.first").alias("since")))
-    pairs = cells.join(templates, "key").where("first > since").select("line_key", "template").distinct()
+    # Keys first, on their own: next to explode, the outline would be worked out again for every key.
+    keyed = lines.select("line_key", "first", allowed_changes(F.size("tokens"), most).alias("allowed"),
+                         outline(F.col("tokens"), depth).alias("outline"),
+                         F.array_distinct(meeting_keys(F.col("tokens"), F.col("node"), depth, most)).alias("keys"))
+    cells = keyed.select("line_key", "first", "allowed", "outline", F.explode("keys").alias("key"))
+    earliest = (cells.groupBy("key").agg(F.min(F.struct("first", "line_key")).alias("t"), F.max("first").alias("last"))
+                .where("t.first < last").select("key", F.col("t.line_key").alias("earliest")))
+    met = written(cells.join(earliest, "key"), "meeting-lines")
     texts = lines.select("line_key", "tokens")
-    fixed = lines.select(F.col("line_key").alias("template"), F.col("tokens").alias("fixed"))
-    changes = F.size(F.filter(F.zip_with("tokens", "fixed", lambda a, b: a != b), lambda x: x))
-    variants = written(pairs.join(texts, "line_key").join(fixed, "template")
-                       .where(changes <= allowed_changes(F.size("tokens"), most)).select("line_key", "template"), "variants")
-    moved = variants.select(F.col("line_key").alias("template")).distinct()
-    return variants.join(moved, "template", "left_anti").select("line_key").distinct()
+    fixed = lines.select(F.col("line_key").alias("like"), F.col("tokens").alias("fixed"))
+
+    def pairs(later: DataFrame, earlier: DataFrame, name: str) -> DataFrame:
+        """Lines of ``later`` with those of ``earlier`` (as ``like``) that they are variants of."""
+        others = earlier.select("key", F.col("line_key").alias("like"), F.col("first").alias("since"),
+                                F.col("outline").alias("other"))
+        close = (later.join(others, "key").where("first > since").where(differences("outline", "other") <= F.col("allowed"))
+                 .select("line_key", "like", "allowed").distinct())
+        return written(close.join(texts, "line_key").join(fixed, "like")
+                       .where(differences("tokens", "fixed") <= F.col("allowed")).select("line_key", "like"), name)
+
+    first_try = pairs(met, met.where("line_key = earliest"), "like-earliest")
+    second_try = pairs(met.join(first_try, "line_key", "left_anti"), met, "like-others")
+    variants = written(first_try.union(second_try).select("line_key").distinct(), "variants")
+    gone = (first_try.union(second_try).join(variants.withColumnRenamed("line_key", "like"), "like", "left_anti")
+            .select("line_key").distinct())
+    open_ones = met.join(variants, "line_key", "left_semi").join(gone, "line_key", "left_anti")
+    last_try = pairs(open_ones, met.join(variants, "line_key", "left_anti"), "like-templates")
+    like = written(gone.union(last_try.select("line_key")).distinct(), "like-earlier-lines")
+    discard(met, first_try, second_try, variants, last_try)
+    return like
 
 
 def drop_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 import re
 from collections import Counter
 
@@ -180,6 +181,20 @@ def test_recurring_lines_vary_in_any_place(spark):
     assert kept_lines(spark, texts) == [texts[0], "", texts[2], ""]
 
 
+def test_lines_are_compared_with_all_that_they_may_be_like(spark):
+    # The last two are alike; the first agrees with both in the same places, but is like neither.
+    texts = [f"a b c d e f g h i {end} m" for end in ("j k l", "X Y Z", "X Y W")]
+    rng = random.Random(5)
+    texts += [" ".join(["one", "more", "line", *(rng.choice("pq") for _ in range(10))]) for _ in range(40)]
+
+    def like_earlier(i, among):
+        return any(sum(a != b for a, b in zip(texts[i].split(), texts[j].split())) <= 2 for j in among if j < i)
+
+    templates = [i for i in range(len(texts)) if not like_earlier(i, range(i))]
+    gone = {i for i in range(len(texts)) if like_earlier(i, templates)}
+    assert 2 in gone and kept_lines(spark, texts) == ["" if i in gone else t for i, t in enumerate(texts)]
+
+
 def test_lines_with_text_of_their_own_stay(spark):
     shared, own = " ".join(f"word{c}" for c in "abcdefghijklmnopqrstuvwxyz"), "this ending is in no other document at all"
     texts = [f"{shared} {own}", f"{shared} {own[::-1]}", "1 2 3 4 5 6", "7 8 9 10 11 12"]
