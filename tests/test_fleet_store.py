@@ -114,3 +114,11 @@ def test_a_stopped_refresh_leaves_the_last_report(spark, tmp_path, monkeypatch):
     assert_same_rows(rows(R.read_fleet_report(spark, store)), first)
     R.save_fleet_report(spark, store)
     assert R.read_fleet_report(spark, store).count() == 3
+
+
+def test_repeats_are_dropped_and_days_dealt_in_one_shuffle(spark):
+    ids = [(f"phone_2025010{day}_030405", i) for day in (1, 2) for i in range(50)] + [("unstamped", 1)]
+    rows = spark.createDataFrame(ids * 2, "trace_id string, id long")
+    dealt = S._distinct_by_day(rows, "id", part_rows=20)
+    assert dealt._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert sorted((r.trace_id, r.id) for r in dealt.collect()) == sorted(ids)
