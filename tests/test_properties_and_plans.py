@@ -6,6 +6,7 @@ from __future__ import annotations
 import os
 import random
 import tempfile
+from collections import Counter
 from datetime import date
 
 import pandas as pd
@@ -167,6 +168,28 @@ def test_top_k_limits_before_the_shuffle(spark, small_root):
     assert "WindowGroupLimit" in plan
 
 
+def test_slices_of_a_long_track_are_spread_over_tasks(spark):
+    from framewise.operators.joins import slices_with_thread
+
+    slices = [("t", i * 5000, 7, i, 1, f"s{i}", 0) for i in range(400)]
+    t = make_traces(spark, slice=slices * 2, process=[("t", 1, 10, "app")] * 2,
+                    thread=[("t", 3, 11, 1, "main", 1)] * 2, thread_track=[("t", 7, 3)])
+    # As with tables that are too large to broadcast.
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "16",
+                "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        got = slices_with_thread(t).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    want = [("t", i * 5000, i, 1, f"s{i}", 0, 7, 3, 11, "main", 1, 1, 10, "app") for i in range(400)]
+    assert_same_rows([tuple(r)[:-1] for r in got], want, "slices of one track")
+    assert max(Counter(r.task for r in got).values()) < 200
+
+
 def test_late_dumps_revise_increments_across_batches(spark, small_root):
     from framewise.plans.sql import reference_sql
     from framewise.streaming import pipelines as P
