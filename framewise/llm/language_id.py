@@ -213,7 +213,9 @@ def language(text: str, network: ByteNetwork) -> Column:
     def tell(texts: pd.Series) -> pd.DataFrame:
         p = network.pool([t or b"" for t in texts])
         best = p.argmax(axis=1)
-        return pd.DataFrame({"lang": np.array(network.languages, object)[best], "score": p.max(axis=1)})
+        # Later digits of single precision depend on a text's place in the batch.
+        score = p.max(axis=1).round(6)
+        return pd.DataFrame({"lang": np.array(network.languages, object)[best], "score": score})
 
     none = F.struct(F.lit(UNKNOWN).alias("lang"), F.lit(0.0).alias("score"))
     if not network.languages:
