@@ -38,6 +38,22 @@ def test_stamps_are_utc_in_any_session(spark):
     assert tuple(row) == (1713146400, "2024-04-15", None)
 
 
+def test_a_capture_day_is_the_day_of_the_capture_time_and_matches_the_id_once(spark):
+    # Made up for this test: ids with and without a valid stamp.
+    ends = ["20240229_235959", "20230229_120000", "00000101_000000", "00010101_000000", "20240101_240000",
+            "20240101_126000", "20240101_120060", "20240101_1200000", "20240101_120000\n", "20240101_120000 ",
+            "20240101120000", "20240101_120000_20240230_120000", ""]
+    ids = [None, "", "_20240101_120000", "\n_20240101_120000", *[f"soak_{end}" for end in ends]]
+    table = spark.createDataFrame([(i,) for i in ids], "trace_id string")
+    days = table.select("trace_id", capture_date("trace_id").alias("day"))
+    plan = days._jdf.queryExecution().executedPlan().toString().lower()
+    assert plan.count("regexp_extract(") + plan.count("rlike(") == 1
+    want = table.select("trace_id", F.to_date(capture_time("trace_id")).cast("string").alias("day"))
+    got = dict(days.select("trace_id", F.col("day").cast("string")).collect())
+    assert got == dict(want.collect())
+    assert sum(day is not None for day in got.values()) == 5
+
+
 def test_report_has_one_line_per_row_and_notes_below_their_heading(spark, tmp_path):
     table = spark.createDataFrame([("t1", 1, "two\nlines"), ("t1", 2, None)], "trace_id string, rank int, name string")
 
