op13_hard_negatives: compare anchors only with rows that can count

Symptom: op13_hard_negatives spends most of its CPU in Python, comparing anchors with rows.
Evidence: A profile of its six searches gives 33 of 47 seconds to adding up scores and copying large blocks of them; three of the searches want rows of the anchor's own label and yet score rows of every label.
Fix: Those searches read rows label by label and compare them with anchors of the same label; a full list raises the threshold for later rows; blocks of scores are small enough for the processor's cache and are copied only when rows drop out.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 291 -> 221 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 6 -> 3 s, peak JVM execution memory of a task 69 -> 69 MB; at 6 GB of input CPU 11004 -> 2631 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 7.67 -> 7.67 GB, longest task 77 -> 29 s, peak JVM execution memory of a task 72 -> 72 MB; with hot keys, at 0.6 GB of input CPU 254 -> 205 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 5 -> 3 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -35,24 +35,34 @@ def scores_above(queries: np.ndarray, rows: np.ndarray, least: np.ndarray) -> tu
     """
     starts = range(0, rows.shape[1], GROUP)
     rest_q, rest_x = _rest_norms(queries), _rest_norms(rows)
-    slack = 1e-9 * (1 + rest_q[:, :1] * rest_x[:, 0].max(initial=0))  # rounding must not lose a row
-    bar = least[:, None] - slack
+    slack = 1e-9 * (1 + rest_q[:, 0] * rest_x[:, 0].max(initial=0))  # rounding must not lose a row
+    bar = least - slack
     if (bar <= 0).any():
         indexed = np.full(len(rows), len(starts))
     else:
-        indexed = (rest_x * (rest_q / bar).max(axis=0) >= 1).sum(axis=1)
+        indexed = (rest_x * (rest_q / bar[:, None]).max(axis=0) >= 1).sum(axis=1)
     alive = np.flatnonzero(indexed)
-    partial = np.zeros((len(queries), len(alive)))
+    partial = np.zeros((len(alive), len(queries)))  # rows first, so that rows are dropped in whole pieces
     for g, start in enumerate(starts):
-        dims, listed = slice(start, start + GROUP), indexed[alive] > g
-        partial[:, listed] += queries[:, dims] @ rows[alive[listed], dims].T
-        seen = np.minimum(indexed[alive], g + 1)
-        stays = (partial + rest_q[:, seen] * rest_x[alive, seen] >= bar).any(axis=0)
-        alive, partial = alive[stays], partial[:, stays]
+        dims, listed = slice(start, start + GROUP), np.flatnonzero(indexed[alive] > g)
+        scores = rows[alive[listed], dims] @ queries[:, dims].T
+        scores += partial[listed] if len(listed) < len(alive) else partial
+        reach = np.multiply.outer(rest_x[alive[listed], g + 1], rest_q[:, g + 1])
+        reach += scores
+        reaches = (reach >= bar).any(axis=1)
+        if len(listed) < len(alive):
+            partial[listed] = scores
+        else:
+            partial = scores
+        if not reaches.all():
+            stays = np.ones(len(alive), bool)
+            stays[listed] = reaches
+            alive, partial = alive[stays], partial[stays]
     for g, start in enumerate(starts):
-        dims, omitted = slice(start, start + GROUP), indexed[alive] <= g
-        partial[:, omitted] += queries[:, dims] @ rows[alive[omitted], dims].T
-    return alive, partial
+        dims, omitted = slice(start, start + GROUP), np.flatnonzero(indexed[alive] <= g)
+        if len(omitted):
+            partial[omitted] += rows[alive[omitted], dims] @ queries[:, dims].T
+    return alive, partial.T
 
 
 @dataclass
@@ -70,26 +80,42 @@ class Search:
     keep: int
     same: bool
 
-    def best(self, batches: Iterator[pd.DataFrame], block: int = 1024) -> pd.DataFrame:
-        """The best of all rows: ``query``, ``window``, ``id`` and ``score``."""
+    def best(self, batches: Iterator[pd.DataFrame], cells: int = 250_000) -> pd.DataFrame:
+        """The best of all rows: ``query``, ``window``, ``id`` and ``score``.
+
+        Where rows must have a query's label, they are read label by label, and a block of them
+        meets only the queries of its labels.  A window that is full takes no row below its last one.
+        Blocks have about ``cells`` scores, few enough for a processor's cache.
+        """
         asked = np.flatnonzero((self.low <= self.high).any(axis=1))
         low, high = self.low[asked], self.high[asked]
-        own_id, own_label = (self.queries[c].to_numpy()[asked, None] for c in ("id", "label"))
+        own_id, own_label = (self.queries[c].iloc[asked] for c in ("id", "label"))
         vectors = matrix(self.queries["vector"])[asked]
         order = np.argsort(-(vectors ** 2).sum(axis=0), kind="stable")  # telling dimensions first
         vectors = vectors[:, order]
-        least = np.where(low <= high, low, np.inf).min(axis=1) / 100
+        least = np.where(low <= high, low / 100, np.inf)
         score, found = np.full((*low.shape, self.keep), -np.inf), np.zeros((*low.shape, self.keep), np.int64)
+        block = max(1, cells // max(1, len(asked)))
         for batch in batches:
-            batch = batch.sort_values("id")
+            batch = batch.sort_values(["label", "id"] if self.same else "id")
             for start in range(0, len(batch), block):
                 part = batch.iloc[start:start + block]
-                at, s = scores_above(vectors, matrix(part["vector"])[:, order], least)
+                met = np.flatnonzero(own_label.isin(part["label"])) if self.same else np.arange(len(asked))
+                if not len(met):
+                    continue
+                bar = np.maximum(least[met], score[met, :, -1]).min(axis=1)
+                at, s = scores_above(vectors[met], matrix(part["vector"])[:, order], bar)
                 ids, labels = part["id"].to_numpy()[at], part["label"].to_numpy()[at]
-                fits = ((own_label == labels) == self.same) & (own_id != ids)
+                fits = (((own_label.to_numpy()[met, None] == labels) == self.same)
+                        & (own_id.to_numpy()[met, None] != ids))
+                percent = 100 * s
                 for w in range(low.shape[1]):
-                    inside = fits & (100 * s >= low[:, w, None]) & (100 * s <= high[:, w, None])
-                    _keep_best(score[:, w], found[:, w], np.where(inside, s, -np.inf), ids)
+                    inside = (fits & (percent >= low[met, w, None]) & (percent <= high[met, w, None])
+                              & (s >= score[met, w, -1:]))
+                    hit = np.flatnonzero(inside.any(axis=1))
+                    q = met[hit]
+                    score[q, w], found[q, w] = _best_of(score[q, w], found[q, w],
+                                                        np.where(inside[hit], s[hit], -np.inf), ids)
         q, w, k = np.nonzero(np.isfinite(score))
         return pd.DataFrame({"query": asked[q], "window": w, "id": found[q, w, k], "score": score[q, w, k]})
 
@@ -106,9 +132,9 @@ class Search:
                 .where(F.col("rank") <= self.keep).withColumn("size", F.count("*").over(window)))
 
 
-def _keep_best(score: np.ndarray, found: np.ndarray, new: np.ndarray, ids: np.ndarray) -> None:
-    """Merge new scores (query x row, rows by rising id) into the lists of the best so far."""
-    scores, names, rows = [score.copy()], [found.copy()], np.arange(len(new))
+def _best_of(score: np.ndarray, found: np.ndarray, new: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The lists of the best so far with new scores (query x row, equal ones by rising id) merged in."""
+    scores, names, rows = [score], [found], np.arange(len(new))
     for _ in range(min(score.shape[1], len(ids))):
         top = new.argmax(axis=1)  # the first of equal ones
         scores.append(new[rows, top][:, None])
@@ -116,7 +142,7 @@ def _keep_best(score: np.ndarray, found: np.ndarray, new: np.ndarray, ids: np.nd
         new[rows, top] = -np.inf
     all_scores, all_names = np.hstack(scores), np.hstack(names)
     order = np.lexsort((all_names, -all_scores), axis=1)[:, :score.shape[1]]
-    score[:], found[:] = np.take_along_axis(all_scores, order, 1), np.take_along_axis(all_names, order, 1)
+    return np.take_along_axis(all_scores, order, 1), np.take_along_axis(all_names, order, 1)
 
 
 def nearest_of_own_label(rows: DataFrame, queries: pd.DataFrame, longest: float, keep: int,

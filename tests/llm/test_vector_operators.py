@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from framewise.llm import hard_negatives
 from framewise.llm.hard_negatives import mine_hard_negatives, scores_above
 from framewise.llm.whitening import identity_error, orthogonal_columns, pivoted_cholesky, whiten_table
 
@@ -94,3 +96,25 @@ def test_threshold_search_misses_no_score():
         kept, scores = scores_above(queries, rows, least)
         assert np.allclose(scores, true[:, kept])
         assert set(np.flatnonzero((true >= least[:, None]).any(axis=0))) <= set(kept) and len(kept) < len(rows)
+
+
+def test_a_row_meets_only_queries_of_its_label_when_labels_must_agree(monkeypatch):
+    rng = np.random.default_rng(5)
+    vectors = rng.integers(-3, 4, size=(3000, 8)).astype(float)  # many equal scores, which go by smaller id
+    rows = pd.DataFrame({"id": rng.permutation(3000), "label": rng.integers(0, 30, 3000).astype(str), "vector": list(vectors)})
+    queries, compared = rows[rows["id"] % 10 == 0].reset_index(drop=True), []
+
+    def counted(q, x, least):
+        compared.append(len(q) * len(x))
+        return scores_above(q, x, least)
+
+    monkeypatch.setattr(hard_negatives, "scores_above", counted)
+    low, high = np.full((len(queries), 1), -1e300), np.full((len(queries), 1), np.inf)
+    search = hard_negatives.Search(queries, low, high, 4, True)
+    got = search.best((rows.iloc[i:i + 1500] for i in (0, 1500)), cells=len(queries) * 50)
+    assert sum(compared) < len(queries) * len(rows) / 5
+    for q, row in queries.iterrows():
+        kin = rows[(rows["label"] == row["label"]) & (rows["id"] != row["id"])]
+        want = sorted(zip(-(np.stack(kin["vector"]) @ row["vector"]), kin["id"]))[:4]
+        mine = got[got["query"] == q]
+        assert sorted(zip(-mine["score"], mine["id"])) == want
