@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 def is_finite(vector: str) -> Column:
     """Whether a vector is there and has no null, NaN or infinite component."""
-    v = F.col(vector)
-    bad = F.exists(v, lambda x: x.isNull() | F.isnan(x.cast("double")) | (F.abs(x.cast("double")) == float("inf")))
-    return F.coalesce(~bad, F.lit(False))
+    # NaN is above infinity in Spark's order, and a null makes the whole answer null.
+    finite = F.forall(vector, lambda x: F.abs(x.cast("double")) < float("inf"))
+    return F.coalesce(finite, F.lit(False))
 
 
 def comparable(rows: DataFrame, vector: str) -> tuple[DataFrame, int]:

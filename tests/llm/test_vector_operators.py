@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from framewise.llm import hard_negatives
 from framewise.llm.hard_negatives import mine_hard_negatives, scores_above
+from framewise.llm.vectors import is_finite
 from framewise.llm.whitening import identity_error, orthogonal_columns, pivoted_cholesky, whiten_table
 
 # Rows that take no part: no vector, a null, a NaN, an infinite component, nothing in it, another length.
@@ -118,3 +119,10 @@ def test_a_row_meets_only_queries_of_its_label_when_labels_must_agree(monkeypatc
         want = sorted(zip(-(np.stack(kin["vector"]) @ row["vector"]), kin["id"]))[:4]
         mine = got[got["query"] == q]
         assert sorted(zip(-mine["score"], mine["id"])) == want
+
+
+def test_only_vectors_of_finite_numbers_are_finite(spark):
+    table = spark.createDataFrame([(i, v) for i, v in enumerate([*ODD, [None, float("inf")], [-float("inf")], [1e308, -0.0]])],
+                                  "id int, v array<double>")
+    finite = table.select("id", is_finite("v").alias("finite"))
+    assert [r.finite for r in finite.orderBy("id").collect()] == [False, False, False, False, True, True, False, False, True]
