@@ -91,20 +91,18 @@ def child_slices(t: TraceSet, parents: DataFrame | None = None,
          .select(F.col("trace_id").alias("c_trace"), F.col("track_id").alias("c_track"),
                  F.col("depth").alias("c_depth"), F.col("id").alias("child_id"),
                  F.col("name").alias("child_name"), F.col("ts").alias("child_ts"),
-                 F.col("dur").alias("child_dur"),
-                 bucket_of("ts", bucket_ns).alias("c_b")))
+                 F.col("dur").alias("child_dur")))
     cond = ((F.col("trace_id") == F.col("c_trace")) & (F.col("track_id") == F.col("c_track"))
-            & (F.col("child_depth") == F.col("c_depth")) & (F.col("_b") == F.col("c_b"))
+            & (F.col("child_depth") == F.col("c_depth")) & (F.col("_b") == bucket_of("child_ts", bucket_ns))
             & (F.col("p_dur") > 0) & (F.col("child_ts") > F.col("p_ts"))
             & (F.col("child_ts") < F.col("p_ts") + F.col("p_dur")))
-    joined = p.join(c, cond, "left")
+    matched, first_bucket = F.col("child_id").isNotNull(), F.col("_b") == bucket_of("p_ts", bucket_ns)
+    # Before the window, so that only rows and columns of the result are shuffled for it.
+    found = (p.join(c, cond, "left").filter(matched | first_bucket)
+             .select("trace_id", "parent_id", "child_id", "child_name", "child_ts", "child_dur"))
     per_parent = Window.partitionBy("trace_id", "parent_id")
-    first_bucket = F.col("_b") == F.call_function("div", F.col("p_ts"), F.lit(bucket_ns))
-    kept = (joined.withColumn("_matches", F.count("child_id").over(per_parent))
-            .filter(F.col("child_id").isNotNull() | ((F.col("_matches") == 0) & first_bucket)))
-    return (kept.select("trace_id", "parent_id", "child_id", "child_name", "child_ts",
-                        "child_dur")
-            .distinct())
+    return (found.withColumn("_matches", F.count("child_id").over(per_parent))
+            .filter(matched | (F.col("_matches") == 0)).drop("_matches").distinct())
 
 
 def first_child(t: TraceSet, parents: DataFrame, longer_than_ns: int = 50_000,

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+from collections import Counter
+
 from pyspark.sql import functions as F
 
 from framewise.functions import classify as C
@@ -231,3 +234,27 @@ def test_trace_catalog_stamps(spark):
     assert got["launch-dv1_20240301_120000"][1].hour == 12
     for bad in ids[1:]:
         assert got[bad] == (None, None)
+
+
+def _nested(spark):
+    """Made-up slices (id, ts, dur, depth) of one track, some without an id, a start or a duration."""
+    ms = 1_000_000
+    given = [(1, 0, 400 * ms, 0), (2, 260 * ms, 90 * ms, 1), (2, 260 * ms, 90 * ms, 1), (3, 330 * ms, 200 * ms, 2),
+             (4, 450 * ms, 300 * ms, 0), (5, 600 * ms, -1, 0), (None, 451 * ms, 2 * ms, 1), (None, 700 * ms, 2 * ms, 1),
+             (None, 10 * ms, 2 * ms, 1), (6, None, 5 * ms, 1), (7, 20 * ms, None, 1)]
+    return make_traces(spark, slice=[("t", i, 1, ts, dur, f"at {ts}", depth) for i, ts, dur, depth in given])
+
+
+def test_children_in_later_buckets_and_rows_without_ids(spark):
+    ms = 1_000_000
+    got = [(r.parent_id, r.child_id, r.child_ts) for r in child_slices(_nested(spark)).collect()]
+    assert Counter(got) == Counter([
+        (1, 2, 260 * ms), (2, 3, 330 * ms), (3, None, None), (4, None, 451 * ms), (5, None, None),
+        (None, None, None), (7, None, None)])
+
+
+def test_only_the_columns_of_the_result_are_shuffled_to_find_childless_parents(spark):
+    plan = child_slices(_nested(spark))._jdf.queryExecution().executedPlan().toString().splitlines()
+    at = next(i for i, line in enumerate(plan) if re.search(r"Exchange hashpartitioning\(trace_id#\d+, parent_id#", line))
+    assert re.findall(r"(\w+)#", plan[at + 1]) == [
+        "trace_id", "parent_id", "child_id", "child_name", "child_ts", "child_dur"]
